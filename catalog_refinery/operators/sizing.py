@@ -1,0 +1,23 @@
+"""Join-side sizing: broadcast a dimension only behind a proven row bound."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension we are willing to ship to every executor.  A few narrow
+# columns times a million rows stays in the low tens of megabytes.
+DEFAULT_BROADCAST_ROWS = 1_000_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows (``limit`` stops the scan
+    early), so it stays cheap even when the table turns out to be large.  Past
+    the bound the DataFrame is returned unchanged and Spark plans a shuffle
+    join (or AQE converts it at run time from measured sizes).  Call it on
+    base-table projections, not on expensive derived plans.
+    """
+    fits = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if fits else df
