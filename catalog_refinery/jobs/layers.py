@@ -108,3 +108,11 @@ def table_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 def store(spark: SparkSession, df: DataFrame, table: str) -> DataFrame:
     """Store a report as a table of the catalogue namespace (full refresh)."""
     return refresh_table(spark, df, NAMESPACE, table)
+
+
+def export_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per export file: does it start with the expected header, how many lines, longest line."""
+    from catalog_refinery.sources.csv_exports import EXPORT_HEADER, header_check
+    from catalog_refinery.sources.tables import export_lines
+
+    return header_check(export_lines(spark, data_dir), EXPORT_HEADER)
