@@ -213,5 +213,5 @@ def stratified_sample(cur: DataFrame, fraction: float = 0.1, seed: int = 7) -> D
     depend on partitioning or row order: the same seed gives the same sample
     on any cluster, and every stratum is sampled at the same rate.
     """
-    u = (F.xxhash64(F.lit(seed), F.col("show_id")) & F.lit(0x7FFFFFFFFFFFFFFF)) / F.lit(float(2**63))
+    u = F.pmod(F.xxhash64(F.lit(seed), F.col("show_id")), F.lit(2**53)) / F.lit(float(2**53))
     return cur.select("show_id", type_group("type").alias("type_group")).where(u < F.lit(fraction))

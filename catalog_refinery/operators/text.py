@@ -54,12 +54,16 @@ def duplicate_title_candidates(cur: DataFrame) -> DataFrame:
     return groups.where(F.col("titles") >= 2)
 
 
-def shingles(text_col: str, size: int = 3):
-    """Distinct consecutive ``size``-word sequences of a text (words as in ``words``)."""
-    w = words(text_col)
+def shingles(words_col: str, size: int = 3):
+    """Distinct consecutive ``size``-word sequences of an array of words.
+
+    Takes a column that already holds the words, so the text is tokenised once
+    per row and not once per shingle.
+    """
+    w = F.col(words_col)
     n = F.size(w) - F.lit(size - 1)
     grams = F.transform(
-        F.sequence(F.lit(1), F.greatest(n, F.lit(0))),
+        F.sequence(F.lit(1), F.greatest(n, F.lit(1))),
         lambda i: F.array_join(F.slice(w, i, size), " "),
     )
     return F.array_distinct(F.when(n >= 1, grams).otherwise(F.array().cast("array<string>")))
@@ -79,20 +83,20 @@ def near_duplicate_descriptions(
     pairs that must be reported (all of them have Jaccard 1).
     """
     k = bands * rows_per_band
-    docs = cur.select("show_id", shingles("description").alias("sh")).where(F.size("sh") > 0)
-    # k independent hash functions: xxhash64 with a per-function salt.
-    mins = docs.select(
-        "show_id",
-        "sh",
-        F.array(
-            *[F.array_min(F.transform("sh", lambda s, j=j: F.xxhash64(F.lit(seed * 1000 + j), s))) for j in range(k)]
-        ).alias("mh"),
+    tokens = cur.select("show_id", words("description").alias("_w"))
+    docs = tokens.select("show_id", shingles("_w").alias("sh")).where(F.size("sh") > 0).checkpoint(eager=True)
+    # One 64-bit hash per shingle, then k salted re-hashes minimised per title in
+    # one grouped (code-generated) aggregation.
+    hashed = docs.select("show_id", F.explode("sh").alias("_s")).select(
+        "show_id", F.xxhash64(F.lit(seed), F.col("_s")).alias("_h")
+    )
+    mins = hashed.groupBy("show_id").agg(
+        *[F.min(F.xxhash64(F.lit(seed * 1000 + j), F.col("_h"))).alias(f"_m{j}") for j in range(k)]
     )
     banded = mins.select(
         "show_id",
-        "sh",
         F.posexplode(
-            F.array(*[F.xxhash64(*[F.col("mh")[b * rows_per_band + r] for r in range(rows_per_band)]) for b in range(bands)])
+            F.array(*[F.xxhash64(*[F.col(f"_m{b * rows_per_band + r}") for r in range(rows_per_band)]) for b in range(bands)])
         ).alias("band", "bucket"),
     )
     left = banded.select(F.col("show_id").alias("show_id_a"), "band", "bucket")
