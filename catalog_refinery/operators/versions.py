@@ -51,11 +51,13 @@ def silver_versions(records: DataFrame, drop_files: DataFrame) -> DataFrame:
     return layers.silver_base(bronze, extra=POSITION)
 
 
-def latest_versions(versions: DataFrame) -> DataFrame:
+def latest_versions(versions: DataFrame, keep_position: bool = False) -> DataFrame:
     """Per show_id: the version with the greatest position and the number of distinct versions.
 
     One aggregation with partial (map-side) aggregation: a title re-sent in
     every file contributes one partial row per map task, not all its rows.
+    With ``keep_position`` the winning version's file and record number are
+    kept as ``_file`` and ``_rec`` (needed to merge with later batches).
     """
     payload = [c for c in layers.SILVER_BASE_COLUMNS if c != "show_id"]
     best = F.max(F.struct(*[F.col(c) for c in POSITION], *[F.col(c) for c in payload])).alias("_best")
@@ -65,7 +67,9 @@ def latest_versions(versions: DataFrame) -> DataFrame:
         *[F.col(f"_best.{c}").alias(c) for c in payload],
         F.col("_best.exported_at").alias("last_exported_at"),
         F.col("versions").cast("bigint").alias("versions"),
-    ).select(*CURRENT_COLUMNS)
+        F.col("_best.file_name").alias("_file"),
+        F.col("_best.record_no").alias("_rec"),
+    ).select(*CURRENT_COLUMNS, *(["_file", "_rec"] if keep_position else []))
 
 
 def apply_takedowns(latest: DataFrame, removals: DataFrame) -> DataFrame:
