@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalog_refinery.jobs.layers import NAMESPACE, store
-from catalog_refinery.operators import catalogue, people, quality, sketches, text, versions
+from catalog_refinery.operators import catalogue, graph, people, quality, sketches, text, versions
 from catalog_refinery.operators import layers
 from catalog_refinery.sources.tables import drop_files, rating_codes, title_records, title_removals
 
@@ -243,3 +243,21 @@ def approx_top_cast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cast names holding at least 1% of all credit rows (silver cast)."""
     credits = layers.silver_cast(_base(spark, data_dir)).select("cast_name")
     return sketches.heavy_hitters(credits, "cast_name", 0.01)
+
+
+# --- graph -------------------------------------------------------------------------------------
+
+
+def cast_graph_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected groups of cast names linked by shared titles."""
+    return graph.connected_components(_current(spark, data_dir))
+
+
+def cast_separation_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Degrees of separation from the most credited cast name."""
+    return graph.separation_degrees(_current(spark, data_dir).checkpoint(eager=True))
+
+
+def cast_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of cast names on the co-star graph."""
+    return graph.pagerank(_current(spark, data_dir).checkpoint(eager=True))
