@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalog_refinery.jobs.layers import NAMESPACE, store
-from catalog_refinery.operators import catalogue, graph, people, quality, sketches, text, versions
+from catalog_refinery.operators import catalogue, graph, learning, people, quality, sketches, text, versions
 from catalog_refinery.operators import layers
 from catalog_refinery.sources.tables import drop_files, rating_codes, title_records, title_removals
 
@@ -261,3 +261,26 @@ def cast_separation_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
 def cast_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank of cast names on the co-star graph."""
     return graph.pagerank(_current(spark, data_dir).checkpoint(eager=True))
+
+
+# --- learned fill-ins --------------------------------------------------------------------------
+
+
+def title_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Film or series predicted for held-out titles and titles with a missing or malformed type."""
+    return learning.title_type_classifier(_current(spark, data_dir).checkpoint(eager=True))
+
+
+def rating_audience_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audience group predicted for held-out titles and titles without a usable rating."""
+    return learning.rating_audience_classifier(_current(spark, data_dir).checkpoint(eager=True), rating_codes(spark, data_dir))
+
+
+def genre_tagger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to three suggested categories for each title listing none."""
+    return learning.genre_tagger(_current(spark, data_dir).checkpoint(eager=True))
+
+
+def title_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """k-means clusters of titles by categories, countries and people."""
+    return learning.title_clusters(_current(spark, data_dir).checkpoint(eager=True))
