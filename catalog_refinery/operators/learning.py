@@ -26,6 +26,8 @@ from pyspark.sql.window import Window
 from catalog_refinery.functions.parsing import words
 
 NUM_FEATURES = 1 << 18
+# Naive Bayes keeps one dense row of feature weights per category.
+TAGGER_FEATURES = 1 << 16
 
 
 def _tagged(col: str, prefix: str) -> Column:
@@ -125,7 +127,7 @@ def genre_tagger(cur: DataFrame, suggestions: int = 3) -> DataFrame:
     )
     untagged = rows.where(F.coalesce(F.size("listed_in"), F.lit(0)) == 0).select("show_id", "tokens")
     indexer = StringIndexer(inputCol="label_text", outputCol="label")
-    tf = HashingTF(inputCol="tokens", outputCol="features", numFeatures=NUM_FEATURES)
+    tf = HashingTF(inputCol="tokens", outputCol="features", numFeatures=TAGGER_FEATURES)
     model = Pipeline(stages=[indexer, tf, NaiveBayes(smoothing=1.0, modelType="multinomial")]).fit(tagged)
     labels = model.stages[0].labels
     scored = model.transform(untagged.withColumn("label_text", F.lit(labels[0])))
