@@ -59,6 +59,12 @@ def point_table(spark: SparkSession, qualified: str, path: str, schema_ddl: str,
     spark.catalog.refreshTable(qualified)
 
 
+def already_refreshed(spark: SparkSession, namespace: str, table: str, run_id: str) -> bool:
+    """True when ``namespace.table`` already points at a version written under ``run_id``."""
+    current = table_location(spark, f"{namespace}.{table}")
+    return current is not None and f"/{table}/{run_id}." in current
+
+
 def refresh_table(
     spark: SparkSession,
     df: DataFrame,
@@ -78,9 +84,7 @@ def refresh_table(
     folder = ensure_namespace(spark, namespace)
     qualified = f"{namespace}.{table}"
     run_id = run_id or new_token()
-    marker = f"/{table}/{run_id}."
-    current = table_location(spark, qualified)
-    if current is None or marker not in current:
+    if not already_refreshed(spark, namespace, table, run_id):
         path = f"{folder}/{table}/{run_id}.{new_token()}"
         out = df.sort(*sort_by) if sort_by else df
         out.write.format(fmt).mode("errorifexists").save(path)
