@@ -54,19 +54,30 @@ def silver_versions(records: DataFrame, drop_files: DataFrame) -> DataFrame:
 def latest_versions(versions: DataFrame, keep_position: bool = False) -> DataFrame:
     """Per show_id: the version with the greatest position and the number of distinct versions.
 
-    One aggregation with partial (map-side) aggregation: a title re-sent in
-    every file contributes one partial row per map task, not all its rows.
-    With ``keep_position`` the winning version's file and record number are
-    kept as ``_file`` and ``_rec`` (needed to merge with later batches).
+    Two aggregations joined on show_id, both partially aggregated before their
+    shuffle: the winner is a ``max`` over (position, payload) structs, so a
+    title re-sent in every file contributes one partial row per map task; the
+    version count runs over the three narrow key columns only.  (A single
+    aggregation mixing both would first shuffle every wide row by
+    (show_id, file_name, record_no).)  With ``keep_position`` the winning
+    version's file and record number are kept as ``_file`` and ``_rec``
+    (needed to merge with later batches).
     """
     payload = [c for c in layers.SILVER_BASE_COLUMNS if c != "show_id"]
-    best = F.max(F.struct(*[F.col(c) for c in POSITION], *[F.col(c) for c in payload])).alias("_best")
-    agg = versions.groupBy("show_id").agg(best, F.count_distinct("file_name", "record_no").alias("versions"))
-    return agg.select(
+    best = versions.groupBy("show_id").agg(
+        F.max(F.struct(*[F.col(c) for c in POSITION], *[F.col(c) for c in payload])).alias("_best")
+    )
+    counts = (
+        versions.select("show_id", "file_name", "record_no")
+        .distinct()
+        .groupBy("show_id")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("versions"))
+    )
+    return best.join(counts, "show_id").select(
         "show_id",
         *[F.col(f"_best.{c}").alias(c) for c in payload],
         F.col("_best.exported_at").alias("last_exported_at"),
-        F.col("versions").cast("bigint").alias("versions"),
+        "versions",
         F.col("_best.file_name").alias("_file"),
         F.col("_best.record_no").alias("_rec"),
     ).select(*CURRENT_COLUMNS, *(["_file", "_rec"] if keep_position else []))
@@ -122,7 +133,9 @@ def title_history(records: DataFrame, drop_files: DataFrame) -> DataFrame:
     previous kept version.  Exact copies of a record compare equal and collapse.
     ``valid_to`` is the next kept version's export time (NULL for the current one).
     """
-    kept = changed_versions(records, drop_files)
+    # Only the narrow identity of each kept version is needed from here on; cutting
+    # lineage here keeps the wide content comparison from being recomputed.
+    kept = changed_versions(records, drop_files).select("show_id", *POSITION).checkpoint(eager=True)
     with_next = neighbour_in_sequence(
         kept, "show_id", POSITION, utc_date("exported_at"), F.col("exported_at"), "valid_to", direction="next"
     )
