@@ -121,20 +121,20 @@ def cast_career_span(cur: DataFrame) -> DataFrame:
     )
 
 
-_WS = re.compile(r"\s+")
-
-
-def _name_keys(names: pd.Series) -> pd.Series:
-    return names.map(lambda s: None if s is None else _WS.sub(" ", unicodedata.normalize("NFC", s).lower()).strip())
-
-
 def name_key(c: Column | str) -> Column:
     """Spelling-insensitive person key: NFC form, lower case, white space runs collapsed and trimmed.
 
     Unicode normalisation has no built-in Spark function, so this is an
-    Arrow-batched pandas UDF applied once per distinct name.
+    Arrow-batched pandas UDF applied once per distinct name.  The function is
+    defined here, not at module level, so it travels to the Python workers by
+    value and does not need this package installed on them.
     """
-    return F.pandas_udf(_name_keys, "string")(c)
+    spaces = re.compile(r"\s+")
+
+    def keys(names: pd.Series) -> pd.Series:
+        return names.map(lambda s: None if s is None else spaces.sub(" ", unicodedata.normalize("NFC", s).lower()).strip())
+
+    return F.pandas_udf(keys, "string")(c)
 
 
 def cast_name_variants(cast_rows: DataFrame) -> DataFrame:

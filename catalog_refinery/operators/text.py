@@ -11,20 +11,19 @@ from pyspark.sql import functions as F
 
 from catalog_refinery.functions.parsing import words
 
-_WS = re.compile(r"\s+")
-
-
-def _title_keys(titles: pd.Series) -> pd.Series:
-    return titles.map(lambda s: None if s is None else _WS.sub(" ", unicodedata.normalize("NFKC", s).lower()).strip())
-
-
 def title_key(c: Column | str) -> Column:
     """Duplicate-detection key of a title: NFKC form, lower case, white space runs collapsed and trimmed.
 
     Unicode normalisation has no built-in Spark function, so this is an
-    Arrow-batched pandas UDF (a small per-value helper).
+    Arrow-batched pandas UDF (a small per-value helper), defined inside this
+    function so it travels to the Python workers by value.
     """
-    return F.pandas_udf(_title_keys, "string")(c)
+    spaces = re.compile(r"\s+")
+
+    def keys(titles: pd.Series) -> pd.Series:
+        return titles.map(lambda s: None if s is None else spaces.sub(" ", unicodedata.normalize("NFKC", s).lower()).strip())
+
+    return F.pandas_udf(keys, "string")(c)
 
 
 def description_keyword_search(cur: DataFrame, word: str) -> DataFrame:

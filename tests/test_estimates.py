@@ -91,3 +91,36 @@ def test_near_duplicates_recall_and_exact_scores(current):
     high = [p for p, j in truth.items() if j >= 0.9]
     found = sum(1 for p in high if p in got)
     assert found >= 0.95 * len(high)
+
+
+def _key(s, form):
+    import re
+    import unicodedata
+
+    return re.sub(r"\s+", " ", unicodedata.normalize(form, s).lower()).strip()
+
+
+def test_cast_name_variants_brute_force(spark):
+    root = data_dir("odd")
+    cast = layers.silver_cast(jobs._base(spark, root)).select("cast_name")
+    names = Counter(r[0] for r in cast.collect())
+    groups = defaultdict(set)
+    credits = Counter()
+    for n, c in names.items():
+        groups[_key(n, "NFC")].add(n)
+        credits[_key(n, "NFC")] += c
+    expected = {k: (sorted(v, key=lambda s: s.encode("utf-8")), credits[k]) for k, v in groups.items() if len(v) >= 2}
+    got = {r["name_key"]: (r["variants"], r["credits"]) for r in jobs.cast_name_variants(spark, root).collect()}
+    assert got == expected
+    assert expected
+
+
+def test_duplicate_title_candidates_brute_force(spark):
+    root = data_dir("odd")
+    cur = jobs._current(spark, root)
+    groups = defaultdict(list)
+    for r in cur.where(F.col("title").isNotNull() & F.col("release_year").isNotNull()).select("show_id", "title", "release_year").collect():
+        groups[(_key(r["title"], "NFKC"), r["release_year"])].append(r["show_id"])
+    expected = {k: (sorted(v, key=lambda s: s.encode("utf-8")), len(v)) for k, v in groups.items() if len(v) >= 2}
+    got = {(r["norm_title"], r["release_year"]): (r["show_ids"], r["titles"]) for r in text.duplicate_title_candidates(cur).collect()}
+    assert got == expected
