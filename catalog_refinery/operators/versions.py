@@ -208,36 +208,34 @@ def late_files(drop_files: DataFrame) -> DataFrame:
     """Delivered files overtaken by a file exported later but delivered earlier.
 
     A file ``g`` overtakes ``f`` when ``exported_at(g) > exported_at(f)`` and
-    ``delivered_at(g) < delivered_at(f)``.  When ``g`` was delivered after its
-    export (the normal case) its export day lies within ``f``'s delay, so each
-    file is matched by an equi-join on day against the days of the other
-    files' delay windows; the rare file delivered "before" its export is
-    checked separately against all files behind a size bound.
+    ``delivered_at(g) < delivered_at(f)``.  Then the day spans between the two
+    times of each file overlap, so the pairs are found by an equi-join on day:
+    every file is expanded over the days of its own span, and a file
+    delivered after its export (the normal case) needs only its export day on
+    the overtaking side, since that day lies inside the overtaken file's span.
+    Candidates are checked with the exact condition and counted once.
     """
     delivered = drop_files.where(F.col("delivered_at").isNotNull()).select("file_name", "exported_at", "delivered_at")
-    span = F.sequence(utc_date("exported_at"), utc_date("delivered_at"))
+    first = F.least("exported_at", "delivered_at")
+    last = F.greatest("exported_at", "delivered_at")
     waiting = delivered.select(
         F.col("file_name").alias("f"),
         F.col("exported_at").alias("f_exp"),
         F.col("delivered_at").alias("f_del"),
-        F.explode_outer(F.when(F.col("delivered_at") >= F.col("exported_at"), span)).alias("day"),
+        F.explode(F.sequence(utc_date(first), utc_date(last))).alias("day"),
     )
-    normal = delivered.where(F.col("delivered_at") >= F.col("exported_at")).select(
+    overtaking_days = F.when(
+        F.col("delivered_at") >= F.col("exported_at"), F.array(utc_date("exported_at"))
+    ).otherwise(F.sequence(utc_date(first), utc_date(last)))
+    overtaking = delivered.select(
         F.col("file_name").alias("g"),
         F.col("exported_at").alias("g_exp"),
         F.col("delivered_at").alias("g_del"),
-        utc_date("exported_at").alias("day"),
+        F.explode(overtaking_days).alias("day"),
     )
     cond = (F.col("g_exp") > F.col("f_exp")) & (F.col("g_del") < F.col("f_del"))
-    by_day = waiting.join(normal, "day").where(cond).select("f", "g")
-    odd = bounded_broadcast(
-        delivered.where(F.col("delivered_at") < F.col("exported_at")).select(
-            F.col("file_name").alias("g"), F.col("exported_at").alias("g_exp"), F.col("delivered_at").alias("g_del")
-        )
-    )
-    files = delivered.select(F.col("file_name").alias("f"), F.col("exported_at").alias("f_exp"), F.col("delivered_at").alias("f_del"))
-    by_anomaly = files.join(odd, cond).select("f", "g")
-    overtaken = by_day.unionByName(by_anomaly).distinct().groupBy("f").agg(F.count(F.lit(1)).alias("overtaken_by"))
+    pairs = waiting.join(overtaking, "day").where(cond).select("f", "g").distinct()
+    overtaken = pairs.groupBy("f").agg(F.count(F.lit(1)).alias("overtaken_by"))
     out = delivered.join(overtaken, delivered.file_name == overtaken.f)
     delay = (F.unix_micros("delivered_at") - F.unix_micros("exported_at")) / F.lit(3_600_000_000.0)
     return out.select(
