@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from catalog_refinery.jobs.layers import NAMESPACE, store
 from catalog_refinery.operators import catalogue, graph, learning, people, quality, sketches, text, versions
 from catalog_refinery.operators import layers
+from catalog_refinery.plans.storage import shared_root
 from catalog_refinery.sources.tables import drop_files, rating_codes, title_records, title_removals
 
 # Moment used by the time-travel report when no other is given.
@@ -22,6 +23,7 @@ DEFAULT_KEYWORD = "curse"
 
 
 def _current(spark: SparkSession, data_dir: str) -> DataFrame:
+    shared_root(spark)
     return versions.current_titles(
         title_records(spark, data_dir), drop_files(spark, data_dir), title_removals(spark, data_dir)
     )

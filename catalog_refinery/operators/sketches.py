@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from catalog_refinery.plans.storage import shared_root
 
 # Relative standard deviation of the HyperLogLog++ distinct counts: 1% keeps
 # every estimate far inside a 5% error bound.
@@ -54,6 +55,7 @@ def heavy_hitters(items: DataFrame, column: str, support: float = 0.01) -> DataF
     threshold applied to the checkpointed counts.  The counts are exact, so
     they sit inside any error bound.
     """
+    shared_root(items.sparkSession)
     counts = (
         items.rollup(column)
         .agg(F.count(F.lit(1)).alias("_n"), F.grouping_id().alias("_g"))

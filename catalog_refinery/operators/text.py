@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catalog_refinery.functions.parsing import words
+from catalog_refinery.plans.storage import shared_root
 
 def title_key(c: Column | str) -> Column:
     """Duplicate-detection key of a title: NFKC form, lower case, white space runs collapsed and trimmed.
@@ -82,6 +83,7 @@ def near_duplicate_descriptions(
     pairs that must be reported (all of them have Jaccard 1).
     """
     k = bands * rows_per_band
+    shared_root(cur.sparkSession)
     tokens = cur.select("show_id", words("description").alias("_w"))
     docs = tokens.select("show_id", shingles("_w").alias("sh")).where(F.size("sh") > 0).checkpoint(eager=True)
     # One 64-bit hash per shingle, then k salted re-hashes minimised per title in

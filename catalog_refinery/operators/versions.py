@@ -19,6 +19,7 @@ from catalog_refinery.functions.parsing import utc_date
 from catalog_refinery.operators import layers
 from catalog_refinery.operators.sequences import neighbour_in_sequence
 from catalog_refinery.operators.sizing import bounded_broadcast
+from catalog_refinery.plans.storage import shared_root
 from catalog_refinery.sources.tables import CONTENT_FIELDS, RAW_FIELDS
 
 POSITION = ["exported_at", "file_name", "record_no"]
@@ -135,6 +136,7 @@ def title_history(records: DataFrame, drop_files: DataFrame) -> DataFrame:
     """
     # Only the narrow identity of each kept version is needed from here on; cutting
     # lineage here keeps the wide content comparison from being recomputed.
+    shared_root(records.sparkSession)
     kept = changed_versions(records, drop_files).select("show_id", *POSITION).checkpoint(eager=True)
     with_next = neighbour_in_sequence(
         kept, "show_id", POSITION, utc_date("exported_at"), F.col("exported_at"), "valid_to", direction="next"
