@@ -286,3 +286,10 @@ def genre_tagger(spark: SparkSession, data_dir: str) -> DataFrame:
 def title_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """k-means clusters of titles by categories, countries and people."""
     return learning.title_clusters(_current(spark, data_dir).checkpoint(eager=True))
+
+
+def category_takedowns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles per category of the latest versions, how many are taken down, and the share."""
+    return versions.category_takedowns(
+        title_records(spark, data_dir), drop_files(spark, data_dir), title_removals(spark, data_dir)
+    )

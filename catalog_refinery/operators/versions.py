@@ -259,3 +259,24 @@ def removal_reconciliation(records: DataFrame, drop_files: DataFrame, removals:
         .otherwise(F.lit("removed"))
     )
     return joined.select("show_id", "removed_at", "reason", "copies", status.alias("status"))
+
+
+def category_takedowns(records: DataFrame, drop_files: DataFrame, removals: DataFrame) -> DataFrame:
+    """Per category of the titles' latest versions: how many titles are taken down right now.
+
+    Uses the same latest versions and takedown rule as the current catalogue,
+    before the removed titles are dropped; a title counts once per distinct
+    category it lists.
+    """
+    latest = latest_versions(silver_versions(records, drop_files))
+    last_notice = removals.where(F.col("show_id").isNotNull()).groupBy("show_id").agg(
+        F.max("removed_at").alias("_last_removed_at")
+    )
+    flagged = latest.join(last_notice, "show_id", "left").select(
+        F.explode(F.array_distinct("listed_in")).alias("category"),
+        F.coalesce(F.col("_last_removed_at") > F.col("last_exported_at"), F.lit(False)).alias("_removed"),
+    )
+    counts = flagged.groupBy("category").agg(
+        F.count(F.lit(1)).alias("titles"), F.count(F.when(F.col("_removed"), 1)).alias("removed")
+    )
+    return counts.select("category", "titles", "removed", (F.col("removed") / F.col("titles")).alias("removed_share"))
