@@ -9,9 +9,8 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from catalog_refinery.jobs.layers import NAMESPACE, store
+from catalog_refinery.jobs.layers import store
 from catalog_refinery.operators import catalogue, graph, learning, people, quality, sketches, text, versions
 from catalog_refinery.operators import layers
 from catalog_refinery.plans.storage import shared_root
@@ -84,62 +83,77 @@ def removal_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def titles_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current titles per production country, films and series counted apart."""
     return catalogue.titles_per_country(_current(spark, data_dir))
 
 
 def titles_per_director(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each director's current titles and first and last release years."""
     return catalogue.titles_per_director(_current(spark, data_dir))
 
 
 def titles_per_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current titles per rating value, joined to the rating reference list."""
     return catalogue.titles_per_rating(_current(spark, data_dir), rating_codes(spark, data_dir))
 
 
 def titles_per_year_and_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current titles per release year and type text."""
     return catalogue.titles_per_year_and_type(_current(spark, data_dir))
 
 
 def titles_added_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles joining the catalogue per calendar month and type group."""
     return catalogue.titles_added_per_month(_current(spark, data_dir))
 
 
 def release_to_added_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Years between release and joining the catalogue, per type group."""
     return catalogue.release_to_added_lag(_current(spark, data_dir))
 
 
 def country_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct current titles for every country and category combination."""
     return catalogue.country_category_counts(_current(spark, data_dir))
 
 
 def top_categories_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three largest categories of each country."""
     return catalogue.top_categories_per_country(_current(spark, data_dir))
 
 
 def category_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many current titles list each pair of categories together."""
     return catalogue.category_pairs(_current(spark, data_dir))
 
 
 def rolling_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles per category and release year with a trailing three-year total."""
     return catalogue.rolling_category_counts(_current(spark, data_dir))
 
 
 def category_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's share of the titles released in a year."""
     return catalogue.category_share_by_year(_current(spark, data_dir))
 
 
 def movie_duration_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Film running times in 15-minute buckets."""
     return catalogue.movie_duration_histogram(_current(spark, data_dir))
 
 
 def season_count_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Series per number of seasons."""
     return catalogue.season_count_distribution(_current(spark, data_dir))
 
 
 def duration_stats_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and median film running time per category."""
     return catalogue.duration_stats_by_category(_current(spark, data_dir))
 
 
 def catalog_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline numbers: titles, cast names, directors, countries and categories."""
     return catalogue.catalog_distinct_counts(_current(spark, data_dir))
 
 
@@ -152,30 +166,37 @@ def stratified_title_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cast_credit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cast name's credits, titles and first and last release years."""
     return people.cast_credit_counts(_current(spark, data_dir))
 
 
 def top_cast_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cast names on the most titles of each category (top ten, ties kept)."""
     return people.top_cast_per_category(_current(spark, data_dir))
 
 
 def co_star_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of cast names sharing at least two current titles."""
     return people.co_star_pairs(_current(spark, data_dir))
 
 
 def director_cast_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Director and cast name pairs sharing at least two current titles."""
     return people.director_cast_pairs(_current(spark, data_dir))
 
 
 def cast_debuts_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cast names by the release year of their first current title."""
     return people.cast_debuts_per_year(_current(spark, data_dir))
 
 
 def cast_filmography(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cast name's current titles in release order."""
     return people.cast_filmography(_current(spark, data_dir))
 
 
 def cast_career_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cast name's first and last years, active years and longest gap."""
     return people.cast_career_span(_current(spark, data_dir))
 
 
@@ -188,22 +209,27 @@ def cast_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nulls, distinct values, padded values and longest value of every raw field."""
     return quality.raw_field_profile(title_records(spark, data_dir))
 
 
 def invalid_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered record's field values that fail the layer rules."""
     return quality.invalid_value_report(title_records(spark, data_dir), rating_codes(spark, data_dir))
 
 
 def date_added_parse_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct raw date text with its strict and trimmed parse."""
     return quality.date_added_parse_values(title_records(spark, data_dir))
 
 
 def duration_parse_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct raw duration text with the minutes and seasons it yields."""
     return quality.duration_parse_values(title_records(spark, data_dir))
 
 
 def list_parse_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct raw list text with the array it parses to."""
     return quality.list_parse_values(title_records(spark, data_dir))
 
 
@@ -211,18 +237,22 @@ def list_parse_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def description_keyword_search(spark: SparkSession, data_dir: str, word: str = DEFAULT_KEYWORD) -> DataFrame:
+    """Current titles whose description contains ``word`` as a whole word."""
     return text.description_keyword_search(_current(spark, data_dir), word)
 
 
 def description_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word occurrences and title counts across current descriptions."""
     return text.description_word_counts(_current(spark, data_dir))
 
 
 def duplicate_title_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Different current titles with the same normalised title and release year."""
     return text.duplicate_title_candidates(_current(spark, data_dir))
 
 
 def near_duplicate_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of current titles with nearly identical descriptions (Jaccard from 0.6)."""
     return text.near_duplicate_descriptions(_current(spark, data_dir))
 
 
@@ -230,14 +260,17 @@ def near_duplicate_descriptions(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def approx_cast_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct cast names per category (HyperLogLog++)."""
     return sketches.approx_cast_per_category(_current(spark, data_dir))
 
 
 def approx_titles_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct titles per country over all loaded versions."""
     return sketches.approx_titles_per_country(_base(spark, data_dir))
 
 
 def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile running time per rating."""
     return sketches.approx_duration_quantiles(_current(spark, data_dir))
 
 

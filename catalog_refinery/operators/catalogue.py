@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from catalog_refinery.functions.parsing import type_group
-from catalog_refinery.operators.layers import rank_by_count
 from catalog_refinery.operators.sizing import bounded_broadcast
 
 

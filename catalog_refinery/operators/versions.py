@@ -20,7 +20,7 @@ from catalog_refinery.operators import layers
 from catalog_refinery.operators.sequences import neighbour_in_sequence
 from catalog_refinery.operators.sizing import bounded_broadcast
 from catalog_refinery.plans.storage import shared_root
-from catalog_refinery.sources.tables import CONTENT_FIELDS, RAW_FIELDS
+from catalog_refinery.sources.tables import CONTENT_FIELDS
 
 POSITION = ["exported_at", "file_name", "record_no"]
 CURRENT_COLUMNS = layers.SILVER_BASE_COLUMNS + ["last_exported_at", "versions"]
