@@ -14,7 +14,7 @@ from catalog_refinery.plans import pipeline
 from catalog_refinery.plans.ingest import ingest_csv_to_bronze
 from catalog_refinery.plans.refresh import refresh_table, table_detail
 from catalog_refinery.sources import csv_exports
-from catalog_refinery.sources.tables import title_records
+from catalog_refinery.sources.tables import read_table, title_records
 from conftest import data_dir
 
 # A small export made up for the test: a quoted comma, a doubled quote, a record spanning two lines,
@@ -117,7 +117,7 @@ def _plan(df) -> str:
 
 
 def test_plans_stay_in_the_jvm_and_layers_do_not_shuffle(spark):
-    raw = title_records(spark, data_dir("sf0.01"))
+    raw = read_table(spark, data_dir("sf0.01"), "title_records")
     bronze = layers.bronze(raw)
     base = layers.silver_base(bronze)
     for df in (bronze, base):
@@ -126,3 +126,11 @@ def test_plans_stay_in_the_jvm_and_layers_do_not_shuffle(spark):
         assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
     gold_plan = _plan(layers.gold_category_counts(base))
     assert "FileScan parquet [show_id" in gold_plan and "description" not in gold_plan.split("FileScan")[1].split("]")[0]
+
+
+def test_small_scans_are_spread_after_pruning(spark):
+    raw = title_records(spark, data_dir("sf0.01"))
+    plan = _plan(layers.gold_category_counts(layers.silver_base(layers.bronze(raw))))
+    scan = plan.split("FileScan parquet [")[1].split("]")[0]
+    assert "description" not in scan and "listed_in" in scan
+    assert "PushedFilters" in plan
