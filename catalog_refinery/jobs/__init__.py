@@ -15,7 +15,7 @@ from importlib import resources
 _INCLUDE = re.compile(r"\{\{(\w+)\}\}")
 
 
-def reference_sql(name: str) -> str | None:
+def sql_statement(name: str) -> str | None:
     """The SQL statement of job ``name`` with includes expanded, or None if there is none."""
     folder = resources.files(__name__)
     path = folder / f"{name}.sql"
@@ -24,7 +24,7 @@ def reference_sql(name: str) -> str | None:
     text = path.read_text(encoding="utf-8")
 
     def expand(match: re.Match) -> str:
-        inner = reference_sql(match.group(1))
+        inner = sql_statement(match.group(1))
         if inner is None:
             raise KeyError(f"unknown SQL include {match.group(1)!r} in {name}.sql")
         return "(\n" + inner + "\n)"
@@ -32,7 +32,7 @@ def reference_sql(name: str) -> str | None:
     return _INCLUDE.sub(expand, text)
 
 
-def reference_sql_names() -> list[str]:
+def sql_statement_names() -> list[str]:
     """Names of all SQL statements shipped with the jobs (including shared building blocks)."""
     folder = resources.files(__name__)
     return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))

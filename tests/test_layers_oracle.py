@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from catalog_refinery.jobs import layers as layer_jobs
-from catalog_refinery.jobs import reference_sql
+from catalog_refinery.jobs import sql_statement
 from conftest import assert_same_rows, data_dir, duck, rows_of_duck, rows_of_spark
 
 JOBS = {
@@ -29,5 +29,5 @@ JOBS = {
 def test_job_matches_sql(spark, name, folder):
     root = data_dir(folder)
     actual = rows_of_spark(JOBS[name](spark, root))
-    expected = rows_of_duck(duck(root), reference_sql(name))
+    expected = rows_of_duck(duck(root), sql_statement(name))
     assert_same_rows(actual, expected, f"{name}@{folder}")
