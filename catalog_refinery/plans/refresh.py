@@ -51,8 +51,19 @@ def schema_ddl(df: DataFrame) -> str:
 
 
 def point_table(spark: SparkSession, qualified: str, path: str, schema_ddl: str, fmt: str = "parquet") -> None:
-    """Create the table over ``path`` if absent, else swap its location to ``path``."""
-    if spark.catalog.tableExists(qualified):
+    """Create the table over ``path`` if absent, else swap its location to ``path``.
+
+    When the declared columns changed, the definition is re-created instead
+    (the tables are external, so dropping the definition leaves every version
+    folder in place).
+    """
+    exists = spark.catalog.tableExists(qualified)
+    if exists:
+        current = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spark.table(qualified).schema.fields)
+        if current != schema_ddl:
+            spark.sql(f"DROP TABLE {qualified}")
+            exists = False
+    if exists:
         spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
     else:
         spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} ({schema_ddl}) USING {fmt} LOCATION '{path}'")

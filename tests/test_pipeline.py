@@ -134,3 +134,11 @@ def test_small_scans_are_spread_after_pruning(spark):
     scan = plan.split("FileScan parquet [")[1].split("]")[0]
     assert "description" not in scan and "listed_in" in scan
     assert "PushedFilters" in plan
+
+
+def test_refresh_with_new_columns_redefines_the_table(spark):
+    refresh_table(spark, spark.createDataFrame([(1,)], "id int"), "refresh_tests", "shape")
+    wider = spark.createDataFrame([(2, "x")], "id int, v string")
+    stored = refresh_table(spark, wider, "refresh_tests", "shape")
+    assert stored.columns == ["id", "v"]
+    assert _bag(stored) == _bag(wider)
