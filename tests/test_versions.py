@@ -19,7 +19,7 @@ def test_late_files_brute_force(spark):
     rows = []
     for i in range(300):
         exported = base + dt.timedelta(hours=rng.randint(0, 2000))
-        # Some files are never delivered; a few are stamped as delivered before their export.
+        # A manifest made up for the test: some files are never delivered, a few are stamped as delivered before export.
         delivered = exported + dt.timedelta(hours=rng.randint(-100, 900)) if i % 7 else None
         rows.append((f"f{i}", "delta", exported, delivered, 1))
     rows.append(("twin", "delta", rows[0][2], rows[0][3], 1))
