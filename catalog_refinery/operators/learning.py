@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from catalog_refinery.functions.parsing import words
+from catalog_refinery.operators.sizing import bounded_broadcast
 
 NUM_FEATURES = 1 << 18
 # Naive Bayes keeps one dense row of feature weights per category.
@@ -106,7 +107,7 @@ def rating_audience_classifier(cur: DataFrame, rating_codes: DataFrame) -> DataF
     words and people mostly add noise to it, so they are left out.
     """
     codes = rating_codes.where(F.col("audience").isNotNull()).select(F.col("rating").alias("_code"), "audience")
-    rows = cur.join(F.broadcast(codes), cur.rating == codes._code, "left").select(
+    rows = cur.join(bounded_broadcast(codes), cur.rating == codes._code, "left").select(
         "show_id", "audience", title_tokens(("categories", "type", "flags")).alias("tokens")
     )
     labelled = rows.where(F.col("audience").isNotNull()).select("show_id", "tokens", F.col("audience").alias("label_text"))
