@@ -57,3 +57,20 @@ def test_neighbour_in_sequence_matches_a_plain_window(spark):
             nxt = items[i + 1][1] if i + 1 < len(items) else None
             expected[(k, day, seq)] = (prev, nxt)
     assert got == expected
+
+
+def test_catalog_as_of_far_future_equals_current(spark):
+    from collections import Counter
+
+    from catalog_refinery.operators.versions import CURRENT_COLUMNS, catalog_as_of, current_titles
+    from catalog_refinery.sources.tables import drop_files, title_records, title_removals
+    from conftest import data_dir
+
+    root = data_dir("odd")
+    args = (title_records(spark, root), drop_files(spark, root), title_removals(spark, root))
+
+    def bag(df):
+        return Counter(tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in df.select(*CURRENT_COLUMNS).collect())
+
+    assert bag(catalog_as_of(*args, "2999-01-01T00:00:00Z")) == bag(current_titles(*args))
+    assert bag(catalog_as_of(*args, dt.datetime(1900, 1, 1))) == Counter()
