@@ -74,3 +74,66 @@ def test_catalog_as_of_far_future_equals_current(spark):
 
     assert bag(catalog_as_of(*args, "2999-01-01T00:00:00Z")) == bag(current_titles(*args))
     assert bag(catalog_as_of(*args, dt.datetime(1900, 1, 1))) == Counter()
+
+
+RECORD_SCHEMA = (
+    "show_id string, type string, title string, director string, cast string, country string, date_added string, "
+    "release_year string, rating string, duration string, listed_in string, description string, "
+    "file_name string, record_no bigint, received_at timestamp"
+)
+MANIFEST_SCHEMA = "file_name string, kind string, exported_at timestamp, delivered_at timestamp, declared_records bigint"
+
+
+def _record(show_id, file_name, record_no, year="2001"):
+    return (show_id, "Movie", "T", None, None, None, None, year, None, None, None, None, file_name, record_no,
+            dt.datetime(2022, 6, 1, tzinfo=UTC))
+
+
+def test_manifest_statuses(spark):
+    from catalog_refinery.operators.versions import drop_manifest_check
+
+    # Files and records made up for the test, one per manifest status; "b" holds a record stored twice.
+    records = spark.createDataFrame(
+        [_record("s1", "a", 1), _record("s2", "a", 2), _record("s3", "b", 1), _record("s3", "b", 1),
+         _record("s4", "c", 1), _record("s5", "x", 1)],
+        RECORD_SCHEMA,
+    )
+    t = dt.datetime(2022, 1, 1, tzinfo=UTC)
+    manifest = spark.createDataFrame(
+        [("a", "full", t, t, 2), ("b", "delta", t, t, 2), ("c", "delta", t, t, None), ("m", "delta", t, None, 5)],
+        MANIFEST_SCHEMA,
+    )
+    got = {r["file_name"]: (r["received_records"], r["declared_records"], r["status"]) for r in drop_manifest_check(records, manifest).collect()}
+    assert got == {
+        "a": (2, 2, "ok"),
+        "b": (1, 2, "count_mismatch"),
+        "c": (1, None, "undeclared"),
+        "m": (0, 5, "missing"),
+        "x": (1, None, "unlisted"),
+    }
+
+
+def test_removal_statuses(spark):
+    from catalog_refinery.operators.versions import removal_reconciliation
+
+    def t(d):
+        return dt.datetime(2022, 1, d, tzinfo=UTC)
+
+    # Records and notices made up for the test.
+    records = spark.createDataFrame(
+        [_record("s1", "early", 1), _record("s2", "early", 2), _record("s2", "late", 1), _record("s3", "late", 2, "n/a")],
+        RECORD_SCHEMA,
+    )
+    manifest = spark.createDataFrame([("early", "full", t(1), t(1), 2), ("late", "delta", t(20), t(20), 2)], MANIFEST_SCHEMA)
+    notices = spark.createDataFrame(
+        [("s1", t(10), "license_expired"), ("s1", t(10), "license_expired"), ("s2", t(10), None), ("s3", t(10), "quality_issue"),
+         ("s9", t(10), "rights_dispute")],
+        "show_id string, removed_at timestamp, reason string",
+    )
+    got = {r["show_id"]: (r["copies"], r["status"], r["reason"]) for r in removal_reconciliation(records, manifest, notices).collect()}
+    assert got == {
+        "s1": (2, "removed", "license_expired"),
+        "s2": (1, "relisted", None),
+        "s3": (1, "removed", "quality_issue"),
+        "s9": (1, "unknown_title", "rights_dispute"),
+    }
