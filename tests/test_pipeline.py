@@ -142,3 +142,13 @@ def test_refresh_with_new_columns_redefines_the_table(spark):
     stored = refresh_table(spark, wider, "refresh_tests", "shape")
     assert stored.columns == ["id", "v"]
     assert _bag(stored) == _bag(wider)
+
+
+def test_spread_leaves_well_split_inputs_alone(spark):
+    from catalog_refinery.sources.tables import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    wide = spark.range(0, 1000, numPartitions=cores * 2)
+    assert spread(wide) is wide
+    narrow = spark.range(0, 1000, numPartitions=1)
+    assert spread(narrow).rdd.getNumPartitions() == cores
