@@ -34,10 +34,21 @@ def sample_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     rows = known.join(
         F.broadcast(picked), (F.col(id_col) == F.col("_id")) & (F.col(lang_col) == F.col("_lang"))
     ).select("_lang", "_id", F.substring(text_col, 1, SAMPLE_CHARS).alias("t")).distinct().orderBy("_lang", "_id", "t").collect()
-    out: dict[str, str] = {}
-    for lang, _, text in rows:
-        out[lang] = out.get(lang, "") + text + "\n"
-    return out
+    return without_strays([(r[0], r[2]) for r in rows])
+
+
+def without_strays(texts: list[tuple[str, str]]) -> dict[str, str]:
+    """Join each language's texts, but for those that the other half of the sample takes for another language."""
+    half = [texts[::2], texts[1::2]]
+    joined = [{n: "\n".join(t for lang, t in part if lang == n) for n in sorted({lang for lang, _ in part})} for part in half]
+    out: dict[str, list[str]] = {lang: [] for lang, _ in texts}
+    for part, other in zip(half, reversed(joined)):
+        names = list(other)
+        best = parse_costs(pa.array([t for _, t in part]), automata(list(other.values()))).argmin(axis=1) if other and part else []
+        for (lang, text), i in zip(part, best):
+            if names[i] == lang or lang not in other:
+                out[lang].append(text)
+    return {lang: "\n".join(kept or [t for own, t in texts if own == lang]) for lang, kept in out.items()}
 
 
 def suffix_automaton(text: bytes, symbols: np.ndarray, n_symbols: int) -> np.ndarray:

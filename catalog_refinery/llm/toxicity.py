@@ -21,11 +21,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from catalog_refinery.llm.logistic import decide, fit_logistic, sigmoid
-from catalog_refinery.llm.words import BYTE_VALUES, NO_LETTER, Words, find_words, span_hashes, text_slices
+from catalog_refinery.llm.words import BYTE_VALUES, NO_LETTER, Words, find_words, groups_in_texts, span_hashes, text_slices, word_hashes
+from catalog_refinery.plans.storage import shared_root
 
 #: Bounds of the labelled sample: toxic and other texts.
 TOXIC_ROWS, OTHER_ROWS = 4_000, 8_000
@@ -42,6 +43,8 @@ CUES = {
 NEGATION_REACH = 3
 #: A pattern's number: one bit each for a target in the clause, negation, and reported speech, and one for threats.
 PATTERNS = 16
+#: A term's log-odds at least: it tells toxic texts apart, rather than being somewhat more common in them.
+LEAST_ODDS = 1.5
 _CLAUSE_END = np.zeros(256, bool)
 _CLAUSE_END[list(b".;:!?\n")] = True
 
@@ -66,6 +69,16 @@ def _stem_hashes(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield long, span_hashes(values, words.starts[long], words.starts[long] + n)
 
 
+def _sketches(texts: pa.Array) -> np.ndarray:
+    """The smallest hash of five words in a row: mostly the same for near copies; 0 for shorter texts."""
+    words = find_words(texts)
+    text = np.repeat(np.arange(len(texts)), np.diff(words.first))
+    at = np.flatnonzero(text[:-4] == text[4:]) if len(text) > 4 else np.zeros(0, np.int64)
+    out = np.full(len(texts), 2**64 - 1, np.uint64)
+    np.minimum.at(out, text[at], span_hashes(word_hashes(words), at, at + 5))
+    return np.where(np.diff(words.first) > 4, out, np.uint64(0)).view(np.int64)
+
+
 def _cue_hashes() -> dict[str, np.ndarray]:
     words = {name: _letter_words(pa.array([listed])) for name, listed in CUES.items()}
     return {name: np.sort(span_hashes(BYTE_VALUES[w.data], w.starts, w.ends)) for name, w in words.items()}
@@ -139,7 +152,18 @@ def learn_grammar(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     ).withColumnRenamed("doc_id", "of")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).join(
         F.broadcast(sample), F.col("id") == F.col("of")
-    ).select("text", "toxic")
+    ).select("text", F.col("toxic").cast("int").alias("toxic"))
+
+    def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch, "text"):
+                yield part.append_column("sketch", pa.array(_sketches(part.column("text"))))
+
+    # copies of a text would pass off its words as common in toxic texts
+    shared_root(docs.sparkSession)
+    texts = texts.mapInArrow(sketch, "text string, toxic int, sketch long").groupBy("sketch").agg(
+        F.max(F.struct("toxic", "text")).alias("one")
+    ).select("one.*").checkpoint()
 
     def count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = (Counter(), Counter())
@@ -148,9 +172,10 @@ def learn_grammar(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
                 words, label = _letter_words(part.column("text")), part.column("toxic").to_numpy()
                 text = np.repeat(np.arange(part.num_rows), np.diff(words.first))
                 for long, hashes in _stem_hashes(words):
-                    pairs = np.unique(np.stack((text[long].astype(np.uint64), hashes)), axis=1)
+                    number, _ = groups_in_texts(hashes, text[long])
+                    one = np.unique(number, return_index=True)[1]
                     for y in (0, 1):
-                        terms, n = np.unique(pairs[1][label[pairs[0].astype(np.int64)] == y], return_counts=True)
+                        terms, n = np.unique(hashes[one][label[text[long][one]] == y], return_counts=True)
                         seen[y].update(dict(zip(terms.view(np.int64).tolist(), n.tolist())))
                 for y in (0, 1):
                     seen[y][0] += int((label == y).sum())  # term 0 counts texts
@@ -161,16 +186,19 @@ def learn_grammar(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
 
     counts = texts.mapInArrow(count_terms, "term long, clean long, toxic long").groupBy("term").agg(
         F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")
-    )
-    size = counts.where("term = 0").first()
-    if not size or not size["clean"] or not size["toxic"]:
+    ).where("toxic > 2").collect()
+    size = next((r for r in counts if r["term"] == 0), None)
+    if not size or not size["clean"]:
         return Grammar(np.zeros(0, np.uint64), np.zeros(0), np.zeros(PATTERNS + 1) - 1)
     share = size["toxic"] / (size["clean"] + size["toxic"])
-    # a term that tells toxic texts apart is mostly found in them
-    rows = counts.where("term != 0 and toxic > 2 and toxic > 3 * clean * %r" % (size["toxic"] / size["clean"])).collect()
-    tried = max(1, counts.where("clean + toxic > 2").count())
-    odds = lambda r: math.log((r["toxic"] + 0.5) / (size["toxic"] + 1)) - math.log((r["clean"] + 0.5) / (size["clean"] + 1))
-    terms = {r["term"]: odds(r) for r in rows if _chance_too_small(r["toxic"], r["toxic"] + r["clean"], share, tried)}
+
+    def odds(r: Row) -> float:
+        return math.log((r["toxic"] + 0.5) / (size["toxic"] + 1)) - math.log((r["clean"] + 0.5) / (size["clean"] + 1))
+
+    terms = {
+        r["term"]: odds(r) for r in counts
+        if r["term"] and odds(r) > LEAST_ODDS and _chance_too_small(r["toxic"], r["toxic"] + r["clean"], share, len(counts))
+    }
     hashes = np.array(list(terms), np.int64).view(np.uint64)
     rank = np.argsort(hashes)
     grammar = Grammar(hashes[rank], np.array(list(terms.values()))[rank], np.zeros(0))
