@@ -55,7 +55,7 @@ def _views(docs: DataFrame) -> DataFrame:
     get = lambda c, kind: (F.col(c) if c in docs.columns else F.lit(None)).cast(kind)
     place = lambda c: F.pmod(F.xxhash64(F.lit(c), get(c, "string")), F.lit(_META_BINS)).cast("int").alias(f"{c}_bin")
     return docs.select(
-        F.struct(*docs.columns).alias("row"), get("text", "string").alias("text"), place("source"), place("lang"),
+        F.struct(*[c for c in docs.columns if c != "text"]).alias("row"), get("text", "string").alias("text"), place("source"), place("lang"),
         F.coalesce(get("n_chars", "double"), F.lit(0.0)).alias("n_chars"),
     )
 
@@ -134,8 +134,8 @@ def classify_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
                 if models:
                     both = content_view(part.column("text")), metadata_view(part)
                     score = sigmoid(decide(np.column_stack([decide(v, m) for v, m in zip(both, models)]), models[2]))
-                yield pa.RecordBatch.from_arrays([part.column("row"), pa.array(score)], ["row", "score"])
+                yield pa.RecordBatch.from_arrays([part.column("row"), part.column("text"), pa.array(score)], ["row", "text", "score"])
 
     rows = _views(docs)
-    scored = rows.mapInArrow(run, rows.select("row").schema.add("score", "double"))
-    return scored.select(*[F.col("row")[c].alias(c) for c in docs.columns], "score", (F.col("score") >= 0.5).alias("kept"))
+    scored = rows.mapInArrow(run, rows.select("row", "text").schema.add("score", "double"))
+    return scored.select(*["text" if c == "text" else F.col("row")[c].alias(c) for c in docs.columns], "score", (F.col("score") >= 0.5).alias("kept"))

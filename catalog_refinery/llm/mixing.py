@@ -60,9 +60,9 @@ def mix_sources(
     """
     parts = max(1, -(-docs.count() // PART_ROWS))
     added = ("size", "source_size", "target", "copies")
+    given = {c: f"given_{i}" for i, c in enumerate(docs.columns) if c not in added}  # no clash, and unused ones are pruned
     rows = docs.select(
-        F.struct(*[c for c in docs.columns if c not in added]).alias("row"),
-        F.col(source_col).cast("string").alias("source"), F.col(id_col).alias("id"), count_words(F.col(text_col)).alias("size"),
+        *[F.col(c).alias(name) for c, name in given.items()], F.col(source_col).cast("string").alias("source"), F.col(id_col).alias("id"), count_words(F.col(text_col)).alias("size"),
     ).withColumn("part", F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(parts)))
     known = rows.groupBy("source", "part").agg(F.count("*").alias("n"), F.sum("size").alias("words"))
     targets = source_targets(known.groupBy("source").agg(F.sum("words").alias("source_size")), weights, share, most)
@@ -81,4 +81,4 @@ def mix_sources(
         # the limit only guards against rounding: a stretch of length x crosses at most ceil(x) marks
         .withColumn("copies", F.least(crossed, F.ceil("each")).cast("long"))
     )
-    return mixed.select(*[F.col("row")[c].alias(c) for c in docs.columns if c not in added], *added)
+    return mixed.select(*[F.col(name).alias(c) for c, name in given.items()], *added)

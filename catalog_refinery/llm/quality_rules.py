@@ -58,8 +58,8 @@ def label_model(votes: np.ndarray, counts: np.ndarray, prior_good: float = 0.85,
     """
     if not len(counts):
         return np.zeros(0)
-    one_hot = votes[:, :, None] == np.arange(3)
-    prior = np.array([[0.25, 0.73, 0.02], [0.25, 0.45, 0.3]])  # good texts, bad texts: abstain, good, bad
+    one_hot = votes[:, :, None] == np.arange(1, 3)  # an abstention says nothing
+    prior = np.array([[0.97, 0.03], [0.6, 0.4]])  # good texts, bad texts: votes good, votes bad
     table = np.repeat(prior[:, None, :], votes.shape[1], axis=1)
     share, weight = prior_good, max(1.0, strength * counts.sum())
     posterior = None
