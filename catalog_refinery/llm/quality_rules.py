@@ -35,7 +35,7 @@ def rules() -> dict[str, tuple[Column, tuple[float, float], tuple[float, float]]
         "word_length": (_share("word_chars", "n_words"), (3.5, 9), (2.5, 14)),
         "mixed_case": (F.col("n_upper") / letters, (0, 0.15), (0, 0.5)),
         "some_punctuation": (_share("n_marks", "n_words"), (0.02, 0.4), (0, 0.8)),
-        "mostly_letters": (letters / F.greatest(F.col("word_chars"), F.lit(1)), (0.9, 2), (0.75, 2)),
+        "plain_characters": ((letters + F.col("n_digits")) / F.greatest(F.col("word_chars"), F.lit(1)), (0.93, 2), (0.88, 2)),
         "few_digits": (_share("n_digits", "word_chars"), (0, 0.05), (0, 0.25)),
     }
 
