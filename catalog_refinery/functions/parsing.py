@@ -27,6 +27,7 @@ _LENIENT_INT = r"^\s*([+-]?[0-9]+)(?:\.[0-9]+)?\s*\z"
 _MINUTES_SUFFIX = r" min\z"
 _SEASONS_SUFFIX = r" [Ss]easons*\z"
 
+INT_MAX = 2**31 - 1
 SMALLINT_MIN, SMALLINT_MAX = -32768, 32767
 
 
@@ -95,6 +96,13 @@ def to_smallint_or_fail(c: Column, what: str) -> Column:
     )
 
 
+def count_to_int(c: Column) -> Column:
+    """Narrow a count to INT; one beyond INT range fails the job."""
+    return F.when(c <= INT_MAX, c.cast("int")).otherwise(
+        F.raise_error(F.concat(F.lit("count out of INT range: "), c.cast("string"))).cast("int")
+    )
+
+
 def _unit_value(c: Column | str, suffix: str, what: str) -> Column:
     text = _col(c)
     guarded = F.when(text.rlike("[0-9]" + suffix), lenient_int(F.regexp_replace(text, suffix, "")))
@@ -124,4 +132,4 @@ def utc_date(ts: Column | str) -> Column:
 
 def words(c: Column | str) -> Column:
     """Lower-cased words of a text: maximal runs of Unicode letters and digits."""
-    return F.regexp_extract_all(F.lower(_col(c)), F.lit(r"[\p{L}\p{Nd}]+"), 0)
+    return F.transform(F.regexp_extract_all(_col(c), F.lit(r"[\p{L}\p{Nd}]+"), 0), lambda word: F.lower(word))

@@ -30,9 +30,3 @@ def sql_statement(name: str) -> str | None:
         return "(\n" + inner + "\n)"
 
     return _INCLUDE.sub(expand, text)
-
-
-def sql_statement_names() -> list[str]:
-    """Names of all SQL statements shipped with the jobs (including shared building blocks)."""
-    folder = resources.files(__name__)
-    return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))

@@ -23,7 +23,7 @@ DEFAULT_KEYWORD = "curse"
 
 def _current(spark: SparkSession, data_dir: str) -> DataFrame:
     shared_root(spark)
-    return versions.current_titles(
+    return versions.catalogue_view(
         title_records(spark, data_dir), drop_files(spark, data_dir), title_removals(spark, data_dir)
     )
 
@@ -42,7 +42,10 @@ def dedupe_loaded_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current catalogue keyed by show_id, stored as ``current_titles``."""
-    return store(spark, _current(spark, data_dir), "current_titles")
+    current = versions.current_titles(
+        title_records(spark, data_dir), drop_files(spark, data_dir), title_removals(spark, data_dir)
+    )
+    return store(spark, current, "current_titles")
 
 
 def catalog_as_of(spark: SparkSession, data_dir: str, as_of: dt.datetime | str = DEFAULT_AS_OF) -> DataFrame:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from catalog_refinery.functions.parsing import type_group
-from catalog_refinery.operators.sizing import bounded_broadcast
 
 
 def _members(cur: DataFrame, array_col: str, name: str, *keep: str) -> DataFrame:
@@ -44,9 +43,7 @@ def titles_per_director(cur: DataFrame) -> DataFrame:
 def titles_per_rating(cur: DataFrame, rating_codes: DataFrame) -> DataFrame:
     """Titles per rating value (NULL is one group), joined to the rating reference list."""
     counts = cur.groupBy("rating").agg(F.count(F.lit(1)).alias("titles"))
-    codes = bounded_broadcast(
-        rating_codes.select(F.col("rating").alias("_code"), "audience", F.col("min_age").cast("int").alias("min_age"))
-    )
+    codes = rating_codes.select(F.col("rating").alias("_code"), "audience", F.col("min_age").cast("int").alias("min_age"))
     joined = counts.join(codes, counts.rating == codes._code, "left")
     return joined.select(
         "rating", "titles", F.col("_code").isNotNull().alias("known"), "audience", "min_age"

@@ -17,6 +17,7 @@ from pyspark.sql.window import Window
 
 from catalog_refinery.functions.parsing import (
     is_malformed_year,
+    count_to_int,
     long_date,
     minutes_from_duration,
     parse_list,
@@ -136,7 +137,7 @@ def count_by_member(df: DataFrame, array_col: str, id_col: str, member: str, cou
     heavily repeated title or category collapses map-side.
     """
     pairs = df.select(F.explode(array_col).alias(member), F.col(id_col)).where(F.col(id_col).isNotNull())
-    return pairs.groupBy(member).agg(F.count_distinct(id_col).cast("int").alias(count_name))
+    return pairs.groupBy(member).agg(count_to_int(F.count_distinct(id_col)).alias(count_name))
 
 
 def gold_category_counts(base: DataFrame) -> DataFrame:
@@ -167,4 +168,4 @@ def category_counts_by_type(base: DataFrame) -> DataFrame:
     pairs = base.select(
         F.explode("listed_in").alias("category"), type_group("type").alias("type_group"), F.col("show_id")
     ).where(F.col("show_id").isNotNull())
-    return pairs.groupBy("category", "type_group").agg(F.count_distinct("show_id").cast("int").alias("count"))
+    return pairs.groupBy("category", "type_group").agg(count_to_int(F.count_distinct("show_id")).alias("count"))

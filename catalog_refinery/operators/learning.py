@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from catalog_refinery.functions.parsing import words
-from catalog_refinery.operators.sizing import bounded_broadcast
 
 NUM_FEATURES = 1 << 18
 # Naive Bayes keeps one dense row of feature weights per category.
@@ -107,7 +106,7 @@ def rating_audience_classifier(cur: DataFrame, rating_codes: DataFrame) -> DataF
     words and people mostly add noise to it, so they are left out.
     """
     codes = rating_codes.where(F.col("audience").isNotNull()).select(F.col("rating").alias("_code"), "audience")
-    rows = cur.join(bounded_broadcast(codes), cur.rating == codes._code, "left").select(
+    rows = cur.join(codes, cur.rating == codes._code, "left").select(
         "show_id", "audience", title_tokens(("categories", "type", "flags")).alias("tokens")
     )
     labelled = rows.where(F.col("audience").isNotNull()).select("show_id", "tokens", F.col("audience").alias("label_text"))
@@ -121,8 +120,10 @@ def genre_tagger(cur: DataFrame, suggestions: int = 3) -> DataFrame:
     A multinomial naive Bayes model is trained on (title tokens, category)
     rows of categorised titles - one row per listed category - and each
     untagged title gets its most probable categories with their probability.
+    Listed categories are no input: the titles to tag have none.
     """
-    rows = cur.select("show_id", "listed_in", title_tokens().alias("tokens"))
+    parts = tuple(p for p in ALL_PARTS if p != "categories")
+    rows = cur.select("show_id", "listed_in", title_tokens(parts).alias("tokens"))
     tagged = rows.where(F.size("listed_in") > 0).select(
         "tokens", F.explode(F.array_distinct("listed_in")).alias("label_text")
     )

@@ -14,7 +14,6 @@ from catalog_refinery.functions.parsing import (
     seasons_from_duration,
 )
 from catalog_refinery.operators.layers import clean_records
-from catalog_refinery.operators.sizing import bounded_broadcast
 from catalog_refinery.sources.tables import LIST_FIELDS, RAW_FIELDS
 
 # A value counts as padded when it starts or ends with a space, tab or line break.
@@ -51,7 +50,7 @@ def _unit_ints(text: str):
 def invalid_value_report(records: DataFrame, rating_codes: DataFrame) -> DataFrame:
     """One row per delivered record and failed field check, with the offending raw text."""
     distinct_records = records.dropDuplicates(["file_name", "record_no"])
-    codes = bounded_broadcast(rating_codes.select(F.col("rating").alias("_code")).distinct())
+    codes = rating_codes.select(F.col("rating").alias("_code")).distinct()
     rows = distinct_records.join(codes, F.col("rating") == F.col("_code"), "left")
     minutes, seasons = _unit_ints("duration")
     checks = [

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from catalog_refinery.functions.parsing import utc_date
 from catalog_refinery.operators import layers
 from catalog_refinery.operators.sequences import neighbour_in_sequence
-from catalog_refinery.operators.sizing import bounded_broadcast
 from catalog_refinery.plans.storage import shared_root
 from catalog_refinery.sources.tables import CONTENT_FIELDS
 
@@ -36,7 +35,7 @@ def dedupe_records(records: DataFrame) -> DataFrame:
 
 
 def _listed_files(drop_files: DataFrame) -> DataFrame:
-    return bounded_broadcast(drop_files.select("file_name", "exported_at"))
+    return drop_files.select("file_name", "exported_at")
 
 
 def raw_versions(records: DataFrame, drop_files: DataFrame) -> DataFrame:
@@ -92,7 +91,22 @@ def apply_takedowns(latest: DataFrame, removals: DataFrame) -> DataFrame:
     kept = latest.join(last_notice, "show_id", "left").where(
         F.col("_last_removed_at").isNull() | (F.col("_last_removed_at") <= F.col("last_exported_at"))
     )
-    return kept.select(*CURRENT_COLUMNS)
+    return kept.select(*[c for c in CURRENT_COLUMNS if c in latest.columns])
+
+
+def catalogue_view(records: DataFrame, drop_files: DataFrame, removals: DataFrame) -> DataFrame:
+    """The current catalogue for reports: ``current_titles`` without the number of versions.
+
+    Each raw field of a title's latest version is an aggregate of its own, so that fields
+    which a report does not use are neither read nor shuffled, and only the latest
+    versions are parsed.
+    """
+    position = F.struct(*POSITION)
+    latest = raw_versions(records, drop_files).groupBy("show_id").agg(
+        F.max("exported_at").alias("last_exported_at"), *[F.max_by(c, position).alias(c) for c in CONTENT_FIELDS]
+    )
+    extra = ["last_exported_at"]
+    return apply_takedowns(layers.silver_base(layers.bronze(latest, extra), extra), removals)
 
 
 def current_titles(records: DataFrame, drop_files: DataFrame, removals: DataFrame) -> DataFrame:

@@ -47,14 +47,3 @@ def new_token() -> str:
 def job_folder(spark: SparkSession, *parts: str) -> str:
     """A folder below the shared root, e.g. ``job_folder(spark, "warehouse", ns)``."""
     return "/".join([shared_root(spark), "catalog_refinery", *parts])
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` names an existing file (checked through Spark's file source)."""
-    try:
-        spark.read.format("binaryFile").load(path).select("length").limit(1).collect()
-        return True
-    except Exception as exc:  # AnalysisException: PATH_NOT_FOUND
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-            return False
-        raise

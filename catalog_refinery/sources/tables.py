@@ -37,23 +37,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a scan at least one partition per core.
-
-    Parquet splits at row-group boundaries, so a small table in one file may
-    be read by only one or two tasks while the parsing rules after it are
-    CPU-bound.  When a scan has fewer partitions than the session's default
-    parallelism its rows are spread round-robin over that many partitions;
-    a large table (many files and row groups) is returned unchanged, so no
-    shuffle is added where the input already parallelises.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
-
+def title_records(spark: SparkSession, data_dir: str, partitions: int | None = None) -> DataFrame:
+    """Loaded raw records: one row per delivered CSV record, all text, plus load metadata.
 
-def title_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loaded raw records: one row per delivered CSV record, all text, plus load metadata."""
-    return spread(read_table(spark, data_dir, "title_records"))
+    A small table in one file is read by few tasks; ``partitions`` deals its rows over so
+    many after pruning and filtering, at the price of a shuffle.
+    """
+    records = read_table(spark, data_dir, "title_records")
+    return records.repartition(partitions) if partitions else records
 
 
 def drop_files(spark: SparkSession, data_dir: str) -> DataFrame:

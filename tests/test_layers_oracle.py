@@ -15,7 +15,6 @@ JOBS = {
     "gold_category_counts": layer_jobs.gold_category_counts,
     "category_ranking": layer_jobs.category_ranking,
     "category_counts_by_type": layer_jobs.category_counts_by_type,
-    "cast_streaks_as_written": layer_jobs.cast_streaks_as_written,
     "cast_streaks": layer_jobs.cast_streaks,
     "cast_longest_streak": layer_jobs.cast_longest_streak,
     "director_streaks": layer_jobs.director_streaks,

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from catalog_refinery.functions import parsing as P
 
@@ -112,3 +113,15 @@ def test_utc_date_ignores_session_zone(spark):
         assert ts.select(P.utc_date("ts")).first()[0] == dt.date(2021, 1, 1)
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_words_are_found_before_lower_casing(spark):
+    row = spark.createDataFrame([("İstanbul, 24H",)], "t string").select(P.words("t").alias("w")).first()
+    assert len(row.w) == 2 and row.w[0].endswith("stanbul") and row.w[1] == "24h"
+
+
+def test_count_beyond_int_fails(spark):
+    counts = spark.createDataFrame([(2**31 - 1,), (2**31,)], "n long")
+    assert counts.where("n < 2147483648").select(P.count_to_int(F.col("n"))).first()[0] == 2**31 - 1
+    with pytest.raises(Exception, match="out of INT range"):
+        counts.select(P.count_to_int(F.col("n"))).collect()

@@ -144,11 +144,14 @@ def test_refresh_with_new_columns_redefines_the_table(spark):
     assert _bag(stored) == _bag(wider)
 
 
-def test_spread_leaves_well_split_inputs_alone(spark):
-    from catalog_refinery.sources.tables import spread
-
-    cores = spark.sparkContext.defaultParallelism
-    wide = spark.range(0, 1000, numPartitions=cores * 2)
-    assert spread(wide) is wide
-    narrow = spark.range(0, 1000, numPartitions=1)
-    assert spread(narrow).rdd.getNumPartitions() == cores
+def test_records_are_spread_on_request(spark):
+    assert title_records(spark, data_dir("sf0.01"), partitions=5).rdd.getNumPartitions() == 5
+
+
+def test_reports_read_only_the_fields_they_use(spark):
+    from catalog_refinery.jobs import catalogue
+
+    for job in (catalogue.movie_duration_histogram, catalogue.titles_per_country):
+        scans = [part.split("]")[0] for part in _plan(job(spark, data_dir("sf0.01"))).split("FileScan parquet [")[1:]]
+        records = [scan for scan in scans if "record_no" in scan]
+        assert len(records) == 1 and "description" not in records[0]
