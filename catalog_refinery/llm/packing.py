@@ -14,6 +14,7 @@ is shuffled; only the last sequence of a task may need padding.
 from __future__ import annotations
 
 import os
+import re
 from bisect import bisect_right, insort
 from collections.abc import Iterable, Iterator
 from operator import itemgetter
@@ -27,7 +28,9 @@ from catalog_refinery.llm.words import text_slices
 
 ID_BYTES = 4
 #: Tokens held before packing, and words whose ids a task remembers.
-BUFFER_TOKENS, KNOWN_WORDS = 2_000_000, 400_000
+BUFFER_TOKENS, KNOWN_WORDS = 2_000_000, 800_000
+#: A word of letters with ASCII punctuation behind it, other than an apostrophe.
+_SPLIT = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-`{-~]+)")
 _PIECE = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, window long, step_group long"
 #: A piece: token count, order of arrival, first token, document id, the document's token count, ids.
 Piece = tuple[int, int, int, int, int, bytes]
@@ -36,7 +39,8 @@ Piece = tuple[int, int, int, int, int, bytes]
 class WordTokens:
     """Token ids of texts, found word by word.
 
-    Right for vocabularies that never join characters across a space or line break.
+    Right for vocabularies that ignore case and never join characters across a space or line
+    break, nor letters with the punctuation behind them.
     """
 
     def __init__(self, path: str):
@@ -44,15 +48,24 @@ class WordTokens:
         from tokenizers import Tokenizer
 
         self.tokenizer, self.known = Tokenizer.from_file(path), {}
+        self.model = self.tokenizer.model
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Little-endian 32-bit ids of each text."""
         split = [(t or "").replace("\n", " ").split(" ") for t in texts]
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        new = [w for w in set().union(*split) if w not in self.known]
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = b"".join(i.to_bytes(ID_BYTES, "little") for i in found.ids)
+        new = {w: _SPLIT.fullmatch(w) for w in set().union(*split) if w not in self.known}
+        parts = {w: (m[1].lower() if m[1].isascii() else m[1], m[2]) if m else (w,) for w, m in new.items()}
+        unseen = {p for p in set().union(*parts.values()) if p not in self.known}
+        plain = {p for p in unseen if p.isascii() and p.isalpha() and p.islower()}  # nothing to normalise or split
+        for part in plain:
+            self.known[part] = b"".join(t.id.to_bytes(ID_BYTES, "little") for t in self.model.tokenize(part))
+        unseen = list(unseen - plain)
+        for part, found in zip(unseen, self.tokenizer.encode_batch_fast(unseen, add_special_tokens=False)):
+            self.known[part] = b"".join(i.to_bytes(ID_BYTES, "little") for i in found.ids)
+        for word, own in parts.items():
+            self.known[word] = b"".join(map(self.known.__getitem__, own))
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
