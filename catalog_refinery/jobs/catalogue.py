@@ -10,14 +10,17 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from catalog_refinery.jobs.layers import store
+from catalog_refinery.jobs.layers import NAMESPACE, store
 from catalog_refinery.operators import catalogue, graph, learning, people, quality, sketches, text, versions
 from catalog_refinery.operators import layers
+from catalog_refinery.plans.merge import merge_current_titles, merge_title_history
 from catalog_refinery.plans.storage import shared_root
 from catalog_refinery.sources.tables import drop_files, rating_codes, title_records, title_removals
 
 # Moment used by the time-travel report when no other is given.
 DEFAULT_AS_OF = dt.datetime(2023, 1, 1, 0, 0, 0)
+# Export period of the files that are backed out when no other is given.
+FAULTY_FROM, FAULTY_UNTIL = dt.datetime(2022, 1, 1), dt.datetime(2022, 7, 1)
 DEFAULT_KEYWORD = "curse"
 
 
@@ -41,11 +44,11 @@ def dedupe_loaded_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current catalogue keyed by show_id, stored as ``current_titles``."""
-    current = versions.current_titles(
-        title_records(spark, data_dir), drop_files(spark, data_dir), title_removals(spark, data_dir)
+    """The current catalogue keyed by show_id, stored as ``current_titles``; only new drop files are merged."""
+    return merge_current_titles(
+        spark, title_records(spark, data_dir), drop_files(spark, data_dir), title_removals(spark, data_dir),
+        data_dir, NAMESPACE, "current_titles",
     )
-    return store(spark, current, "current_titles")
 
 
 def catalog_as_of(spark: SparkSession, data_dir: str, as_of: dt.datetime | str = DEFAULT_AS_OF) -> DataFrame:
@@ -56,8 +59,33 @@ def catalog_as_of(spark: SparkSession, data_dir: str, as_of: dt.datetime | str =
 
 
 def title_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validity intervals of every content change of every title, stored as ``title_history``."""
-    return store(spark, versions.title_history(title_records(spark, data_dir), drop_files(spark, data_dir)), "title_history")
+    """Validity intervals of every content change of every title, stored as ``title_history`` and kept up to date."""
+    return merge_title_history(
+        spark, title_records(spark, data_dir), drop_files(spark, data_dir), data_dir, NAMESPACE, "title_history"
+    )
+
+
+def withdraw_drop_files(
+    spark: SparkSession, data_dir: str, start: dt.datetime | str = FAULTY_FROM, end: dt.datetime | str = FAULTY_UNTIL
+) -> DataFrame:
+    """Back out the drop files exported in [start, end): which titles fall back to which version, or leave.
+
+    Replaces the stored ``current_titles`` by the catalogue without those files and keeps
+    their records in ``withdrawn_records``.  Take the files off the manifest as well, or the
+    next merge brings them back.
+    """
+    records, files, removals = title_records(spark, data_dir), drop_files(spark, data_dir), title_removals(spark, data_dir)
+    faulty = versions.exported_between(start, end)
+    store(spark, records.join(files.where(faulty).select("file_name"), "file_name", "left_semi"), "withdrawn_records")
+    store(spark, versions.current_titles(records, files.where(~faulty), removals), "current_titles")
+    return versions.withdrawn_titles(records, files, removals, start, end)
+
+
+def monthly_catalog_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles at the start and end of each month, and how many joined and departed in it."""
+    return versions.monthly_balance(
+        title_records(spark, data_dir), drop_files(spark, data_dir), title_removals(spark, data_dir)
+    )
 
 
 def title_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:

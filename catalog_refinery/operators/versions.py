@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from catalog_refinery.functions.parsing import utc_date
@@ -83,6 +83,37 @@ def latest_versions(versions: DataFrame, keep_position: bool = False) -> DataFra
     ).select(*CURRENT_COLUMNS, *(["_file", "_rec"] if keep_position else []))
 
 
+def merge_latest(state: DataFrame, batch_latest: DataFrame) -> DataFrame:
+    """Combine two per-title latest-version tables (with ``_file``/``_rec``): greatest position wins, counts add."""
+    cols = CURRENT_COLUMNS
+    payload = [c for c in cols if c not in ("show_id", "versions")]
+
+    def packed(df: DataFrame, side: str) -> DataFrame:
+        pos = F.struct(F.col("last_exported_at"), F.col("_file"), F.col("_rec"))
+        return df.select(
+            "show_id",
+            F.struct(pos.alias("pos"), *[F.col(c) for c in payload]).alias(f"_{side}"),
+            F.col("versions").alias(f"_{side}_n"),
+        )
+
+    a = packed(state, "a")
+    b = packed(batch_latest, "b")
+    both = a.join(b, "show_id", "full_outer")
+    best = F.greatest(F.col("_a"), F.col("_b"))
+    merged = both.select(
+        "show_id",
+        F.coalesce(best, F.col("_a"), F.col("_b")).alias("_best"),
+        (F.coalesce(F.col("_a_n"), F.lit(0)) + F.coalesce(F.col("_b_n"), F.lit(0))).cast("bigint").alias("versions"),
+    )
+    return merged.select(
+        "show_id",
+        *[F.col(f"_best.{c}").alias(c) for c in payload],
+        "versions",
+        F.col("_best.pos._file").alias("_file"),
+        F.col("_best.pos._rec").alias("_rec"),
+    ).select(*cols, "_file", "_rec")
+
+
 def apply_takedowns(latest: DataFrame, removals: DataFrame) -> DataFrame:
     """Drop titles with a takedown notice later than their current version's export."""
     last_notice = removals.where(F.col("show_id").isNotNull()).groupBy("show_id").agg(
@@ -129,7 +160,7 @@ def catalog_as_of(
     return current_titles(records, files, notices)
 
 
-def _moment(as_of: dt.datetime | str):
+def _moment(as_of: dt.datetime | str) -> Column:
     """A timestamp literal; naive datetimes and offset-less text are read as UTC."""
     if isinstance(as_of, dt.datetime):
         if as_of.tzinfo is None:
@@ -140,6 +171,71 @@ def _moment(as_of: dt.datetime | str):
     return F.lit(text).cast("timestamp")
 
 
+def withdrawn_titles(
+    records: DataFrame, drop_files: DataFrame, removals: DataFrame, start: dt.datetime | str, end: dt.datetime | str
+) -> DataFrame:
+    """Titles whose current version came from a file exported in [start, end), and what they fall back to.
+
+    Without those files a title shows its latest other version (``restored``), or leaves the
+    catalogue where none is left or a takedown now applies (``dropped``).  Both versions come
+    out of one aggregation over positions.
+    """
+    position = F.struct(*POSITION)
+    kept = raw_versions(records, drop_files).groupBy("show_id").agg(
+        F.max(position).alias("_now"), F.max(F.when(~exported_between(start, end), position)).alias("_then")
+    )
+    notices = removals.groupBy("show_id").agg(F.max("removed_at").alias("_removed_at"))
+
+    def listed(version: str) -> Column:
+        return F.col("_removed_at").isNull() | (F.col("_removed_at") <= F.col(f"{version}.exported_at"))
+
+    faulty = kept.join(notices, "show_id", "left").withColumn("exported_at", F.col("_now.exported_at")).where(
+        listed("_now") & exported_between(start, end)
+    )
+    restored = F.when(F.col("_then").isNotNull() & listed("_then"), F.col("_then"))
+    return faulty.withColumn("_then", restored).select(
+        "show_id",
+        F.col("_now.file_name").alias("withdrawn_file"),
+        F.col("_now.record_no").alias("withdrawn_record"),
+        F.col("_then.file_name").alias("restored_file"),
+        F.col("_then.record_no").alias("restored_record"),
+        F.when(F.col("_then").isNull(), "dropped").otherwise("restored").alias("outcome"),
+    )
+
+
+def exported_between(start: dt.datetime | str, end: dt.datetime | str) -> Column:
+    """Whether ``exported_at`` lies at or after ``start`` and before ``end``."""
+    return (F.col("exported_at") >= _moment(start)) & (F.col("exported_at") < _moment(end))
+
+
+def monthly_balance(records: DataFrame, drop_files: DataFrame, removals: DataFrame) -> DataFrame:
+    """Titles in the catalogue at the start and end of each UTC month, and how many joined and departed.
+
+    A title is in the catalogue when its latest export so far is not older than its latest
+    takedown notice.  That can change only in months with an export or a notice of it, so one
+    row per title and such month is enough.
+    """
+    exports = raw_versions(records, drop_files).select("show_id", F.col("exported_at").alias("_out"), F.lit(None).cast("timestamp").alias("_off"))
+    notices = removals.select("show_id", F.lit(None).cast("timestamp").alias("_out"), F.col("removed_at").alias("_off"))
+    month = F.trunc(utc_date(F.coalesce("_out", "_off")), "month")
+    events = exports.unionAll(notices).groupBy("show_id", month.alias("month")).agg(F.max("_out").alias("_out"), F.max("_off").alias("_off"))
+    by_month = Window.partitionBy("show_id").orderBy("month")
+    out, off = F.max("_out").over(by_month), F.max("_off").over(by_month)
+    live = events.withColumn("_live", out.isNotNull() & (off.isNull() | (off <= out)))
+    moved = live.withColumn("_was", F.lag("_live", 1, False).over(by_month)).groupBy("month").agg(
+        F.count_if(F.col("_live") & ~F.col("_was")).alias("joined"),
+        F.count_if(~F.col("_live") & F.col("_was")).alias("departed"),
+        F.max(F.col("_out").isNotNull()).alias("_exports"),
+    )
+    span = moved.agg(F.min(F.when(F.col("_exports"), F.col("month"))).alias("a"), F.max("month").alias("b")).where("a is not null")
+    months = span.select(F.explode(F.sequence("a", "b", F.expr("interval 1 month"))).alias("month"))
+    every = months.join(moved, "month", "left").select("month", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("joined", "departed")])
+    closing = F.sum(F.col("joined") - F.col("departed")).over(Window.orderBy("month"))  # one row per month
+    return every.withColumn("closing", closing).select(
+        "month", (F.col("closing") - F.col("joined") + F.col("departed")).alias("opening"), "joined", "departed", "closing"
+    )
+
+
 def title_history(records: DataFrame, drop_files: DataFrame) -> DataFrame:
     """Change history: one row per version whose raw content differs from the previous version.
 
