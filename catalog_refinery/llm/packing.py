@@ -14,7 +14,8 @@ is shuffled; only the last sequence of a task may need padding.
 from __future__ import annotations
 
 import os
-import re
+import string
+import struct
 from bisect import bisect_right, insort
 from collections.abc import Iterable, Iterator
 from operator import itemgetter
@@ -29,13 +30,17 @@ from catalog_refinery.llm.words import text_slices
 ID_BYTES = 4
 #: Tokens held before packing, and words whose ids a task remembers.
 BUFFER_TOKENS, KNOWN_WORDS = 2_000_000, 800_000
-#: A word of letters with ASCII punctuation behind it, other than an apostrophe.
-_SPLIT = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-`{-~]+)")
+#: ASCII punctuation that never joins the letters before it.
+_MARKS = string.punctuation.replace("'", "")
 _PIECE = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, window long, step_group long"
 #: A piece: token count, order of arrival, first token, document id, the document's token count, ids.
 Piece = tuple[int, int, int, int, int, bytes]
 
 
+def _id_bytes(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class WordTokens:
     """Token ids of texts, found word by word.
 
@@ -48,24 +53,46 @@ class WordTokens:
         from tokenizers import Tokenizer
 
         self.tokenizer, self.known = Tokenizer.from_file(path), {}
-        self.model = self.tokenizer.model
+
+    def _learn(self, words: set[str]) -> None:
+        """Words of any kind, each as a text of its own."""
+        new = list(words.difference(self.known))
+        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self.known[word] = _id_bytes(found.ids)
+
+    def _learn_letters(self, words: set[str]) -> None:
+        """Words of letters only: the vocabulary's own steps take them all at once, its model one by one."""
+        new = list(words.difference(self.known))
+        text = " ".join(new)
+        if self.tokenizer.normalizer:
+            text = self.tokenizer.normalizer.normalize_str(text)
+        pieces = self.tokenizer.pre_tokenizer.pre_tokenize_str(text)
+        if len(pieces) != len(new):  # a letter that the vocabulary counts as a mark
+            return self._learn(words)
+        tokenize = self.tokenizer.model.tokenize
+        for word, (piece, _) in zip(new, pieces):
+            self.known[word] = _id_bytes([t.id for t in tokenize(piece)])
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Little-endian 32-bit ids of each text."""
         split = [(t or "").replace("\n", " ").split(" ") for t in texts]
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        new = {w: _SPLIT.fullmatch(w) for w in set().union(*split) if w not in self.known}
-        parts = {w: (m[1].lower() if m[1].isascii() else m[1], m[2]) if m else (w,) for w, m in new.items()}
-        unseen = {p for p in set().union(*parts.values()) if p not in self.known}
-        plain = {p for p in unseen if p.isascii() and p.isalpha() and p.islower()}  # nothing to normalise or split
-        for part in plain:
-            self.known[part] = b"".join(t.id.to_bytes(ID_BYTES, "little") for t in self.model.tokenize(part))
-        unseen = list(unseen - plain)
-        for part, found in zip(unseen, self.tokenizer.encode_batch_fast(unseen, add_special_tokens=False)):
-            self.known[part] = b"".join(i.to_bytes(ID_BYTES, "little") for i in found.ids)
-        for word, own in parts.items():
-            self.known[word] = b"".join(map(self.known.__getitem__, own))
+        letters, other, marked = set(), set(), []
+        for word in set().union(*split).difference(self.known):
+            stem = word.rstrip(_MARKS)
+            if not stem.isalpha() or "\u0130" in stem:  # in lower case that letter ends in a mark
+                other.add(word)
+                continue
+            letters.add(stem)
+            if len(stem) < len(word):
+                marked.append(word)
+                other.add(word[len(stem) :])
+        self._learn_letters(letters)
+        self._learn(other)
+        for word in marked:
+            stem = word.rstrip(_MARKS)
+            self.known[word] = self.known[stem] + self.known[word[len(stem) :]]
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 
