@@ -25,7 +25,10 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from catalog_refinery.llm.logistic import decide, fit_logistic, sigmoid
-from catalog_refinery.llm.words import BYTE_VALUES, NO_LETTER, Words, find_words, groups_in_texts, span_hashes, text_slices, word_hashes
+from catalog_refinery.llm.runs import joined_labels
+from catalog_refinery.llm.words import (
+    BYTE_VALUES, NO_LETTER, Words, find_words, groups_in_texts, mix, span_hashes, text_hashes, text_slices, word_hashes,
+)
 from catalog_refinery.plans.storage import shared_root
 
 #: Bounds of the labelled sample: toxic and other texts.
@@ -45,6 +48,9 @@ NEGATION_REACH = 3
 PATTERNS = 16
 #: A term's log-odds at least: it tells toxic texts apart, rather than being somewhat more common in them.
 LEAST_ODDS = 1.5
+#: Sets of smallest hashes by which near copies are found, and hashes in each.
+HASH_SETS, SET_HASHES = 6, 6
+_SALTS = np.random.default_rng(11).integers(0, 2**63, (HASH_SETS, SET_HASHES), dtype=np.uint64)
 _CLAUSE_END = np.zeros(256, bool)
 _CLAUSE_END[list(b".;:!?\n")] = True
 
@@ -69,14 +75,51 @@ def _stem_hashes(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield long, span_hashes(values, words.starts[long], words.starts[long] + n)
 
 
-def _sketches(texts: pa.Array) -> np.ndarray:
-    """The smallest hash of five words in a row: mostly the same for near copies; 0 for shorter texts."""
+def _sketches(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each text's words, and one for each set of smallest hashes of five words in a row.
+
+    A text of fewer than five words has the hash of its words in place of every set.
+    """
     words = find_words(texts)
-    text = np.repeat(np.arange(len(texts)), np.diff(words.first))
-    at = np.flatnonzero(text[:-4] == text[4:]) if len(text) > 4 else np.zeros(0, np.int64)
-    out = np.full(len(texts), 2**64 - 1, np.uint64)
-    np.minimum.at(out, text[at], span_hashes(word_hashes(words), at, at + 5))
-    return np.where(np.diff(words.first) > 4, out, np.uint64(0)).view(np.int64)
+    hashes = word_hashes(words)
+    whole = text_hashes(words, hashes)
+    sets = np.repeat(whole[:, None], HASH_SETS, axis=1)
+    spans = np.maximum(np.diff(words.first) - 4, 0)
+    long, first = np.flatnonzero(spans), np.cumsum(spans) - spans
+    if len(long):
+        at = np.arange(spans.sum()) + np.repeat(words.first[:-1] - first, spans)
+        found, each = span_hashes(hashes, at, at + 5), np.arange(len(long)) * SET_HASHES
+        for i, salts in enumerate(_SALTS):
+            least = np.stack([np.minimum.reduceat(mix(found ^ salt), first[long]) for salt in salts], axis=1)
+            sets[long, i] = span_hashes(least.ravel(), each, each + SET_HASHES)
+    return whole.view(np.int64), sets.view(np.int64)
+
+
+def without_copies(texts: DataFrame) -> DataFrame:
+    """One of each group of near copies with the same label, from a bounded sample with ``text`` and ``toxic``.
+
+    Near copies agree in all smallest hashes of some set: nine in ten do where they share 85 % of
+    their stretches of five words, and one in ten where they share half.
+    """
+
+    def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch, "text"):
+                whole, sets = _sketches(part.column("text"))
+                yield part.append_column("words", pa.array(whole)).append_column("sets", pa.array(list(sets), pa.list_(pa.int64())))
+
+    shared_root(texts.sparkSession)
+    marked = texts.mapInArrow(sketch, "text string, toxic int, words long, sets array<long>").groupBy("toxic", "words").agg(
+        F.min(F.struct("text", "sets")).alias("one")
+    ).select("toxic", "words", "one.*").checkpoint()
+    rows = sorted(marked.select("toxic", "words", "sets").collect())
+    at, links = np.arange(len(rows)), [np.zeros((2, 0), np.int64)]
+    for i in range(HASH_SETS if rows else 0):
+        _, first, of = np.unique([(r["toxic"], r["sets"][i]) for r in rows], axis=0, return_index=True, return_inverse=True)
+        links.append(np.stack((at, first[of.ravel()])))
+    copies = np.flatnonzero(joined_labels(len(rows), *np.concatenate(links, axis=1)) != at)
+    dropped = texts.sparkSession.createDataFrame([rows[i][:2] for i in copies], "toxic int, words long")
+    return marked.join(F.broadcast(dropped), ["toxic", "words"], "left_anti").select("text", "toxic")
 
 
 def _cue_hashes() -> dict[str, np.ndarray]:
@@ -153,17 +196,8 @@ def learn_grammar(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).join(
         F.broadcast(sample), F.col("id") == F.col("of")
     ).select("text", F.col("toxic").cast("int").alias("toxic"))
-
-    def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch, "text"):
-                yield part.append_column("sketch", pa.array(_sketches(part.column("text"))))
-
     # copies of a text would pass off its words as common in toxic texts
-    shared_root(docs.sparkSession)
-    texts = texts.mapInArrow(sketch, "text string, toxic int, sketch long").groupBy("sketch").agg(
-        F.max(F.struct("toxic", "text")).alias("one")
-    ).select("one.*").checkpoint()
+    texts = without_copies(texts)
 
     def count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = (Counter(), Counter())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -19,7 +20,7 @@ from catalog_refinery.llm.mixing import mix_sources
 from catalog_refinery.llm.packing import pack_documents
 from catalog_refinery.llm.quality_rules import judge_quality
 from catalog_refinery.llm.text_stats import text_stats
-from catalog_refinery.llm.toxicity import learn_grammar, score_toxicity
+from catalog_refinery.llm.toxicity import learn_grammar, score_toxicity, without_copies
 from catalog_refinery.llm.vectors import near_duplicate_vectors
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -146,3 +147,23 @@ def test_learned_operators(spark):
     judged = judge_quality(docs).collect()
     assert all(r.kept == (r.doc_id % 5 > 0 and not r.base_failed) for r in judged if r.doc_id and r.doc_id < 200)
     assert judge_quality(docs.limit(0)).count() == 0
+
+
+def test_short_toxic_posts_are_learned_one_by_one(spark):
+    # made-up posts of three words, every third one with an invented insult
+    names = ["".join(p) for p in itertools.product("bdk", "aeo", "lmn", "iu", "rst")]
+    posts = [(i, f"du grompf{'aeiou'[i % 5]} {n}" if i % 3 == 0 else f"wir sehen {n}") for i, n in enumerate(names)]
+    texts = spark.createDataFrame(posts, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(120)], "doc_id long, toxic int")
+    scores = {r.doc_id: r.score for r in score_toxicity(texts, learn_grammar(texts, labels)).collect()}
+    assert all((scores[i] >= 0.5) == (i % 3 == 0) for i in range(len(posts)))
+
+
+def test_only_near_copies_with_one_label_are_merged(spark):
+    rng = random.Random(8)
+    passage, *own = [[f"w{rng.randrange(10**6)}" for _ in range(n)] for n in [40, *[80] * 30]]
+    rows = [(" ".join(passage + o), i % 2) for i, o in enumerate(own)]  # a third of each text is shared
+    copies = [(t + " end", y) for t, y in rows]
+    clean = [(t, 0) for t, y in rows if y]
+    found = without_copies(spark.createDataFrame(rows + copies + rows + clean, "text string, toxic int")).collect()
+    assert sorted((r.text.removesuffix(" end"), r.toxic) for r in found) == sorted(rows + clean)
