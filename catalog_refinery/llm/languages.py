@@ -13,18 +13,26 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catalog_refinery.llm.words import NO_LETTER, find_words, per_text, text_slices, word_hashes
 
-#: Bounds of the sample per language: texts, and characters of each.
-SAMPLE_TEXTS, SAMPLE_CHARS = 64, 800
+#: Bounds of the sample per language: texts, stretches of each, and characters of a stretch.
+SAMPLE_TEXTS, STRETCHES, STRETCH_CHARS = 64, 4, 200
 _EDGE = 32  # the byte that stands before and after each word
 
 
+def _stretches(text: Column, of: Column) -> Column:
+    """One stretch at a hashed place in each part of a text, so that no part speaks for all; a short text is taken whole."""
+    part = F.floor(F.length(text) / STRETCHES).cast("int")
+    places = [part * i + F.pmod(F.xxhash64(F.lit(i), of), F.greatest(part - STRETCH_CHARS + 1, F.lit(1))).cast("int") + 1 for i in range(STRETCHES)]
+    taken = F.concat_ws("\n", *[text.substr(place, F.lit(STRETCH_CHARS)) for place in places])
+    return F.when(part >= STRETCH_CHARS, taken).otherwise(text)
+
+
 def sample_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> dict[str, str]:
-    """For each language, the beginnings of up to ``SAMPLE_TEXTS`` documents picked by a hash of their ids."""
+    """For each language, stretches from all over up to ``SAMPLE_TEXTS`` documents picked by a hash of their ids."""
     order = F.xxhash64(F.lit(5), id_col)
     known = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull() & F.col(id_col).isNotNull())
     picked = (
@@ -33,7 +41,7 @@ def sample_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     )
     rows = known.join(
         F.broadcast(picked), (F.col(id_col) == F.col("_id")) & (F.col(lang_col) == F.col("_lang"))
-    ).select("_lang", "_id", F.substring(text_col, 1, SAMPLE_CHARS).alias("t")).distinct().orderBy("_lang", "_id", "t").collect()
+    ).select("_lang", "_id", _stretches(F.col(text_col).cast("string"), F.col(id_col)).alias("t")).distinct().orderBy("_lang", "_id", "t").collect()
     return without_strays([(r[0], r[2]) for r in rows])
 
 

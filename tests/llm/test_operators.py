@@ -167,3 +167,18 @@ def test_only_near_copies_with_one_label_are_merged(spark):
     clean = [(t, 0) for t, y in rows if y]
     found = without_copies(spark.createDataFrame(rows + copies + rows + clean, "text string, toxic int")).collect()
     assert sorted((r.text.removesuffix(" end"), r.toxic) for r in found) == sorted(rows + clean)
+
+
+def test_headers_in_another_language_are_not_taken_for_the_language(spark):
+    # made-up texts; all of the second language open with a long header in the first
+    rng = random.Random(5)
+
+    def prose(stems: tuple, n: int) -> str:
+        return " ".join("".join(rng.choices(stems, k=rng.choice([1, 2, 3]))) for _ in range(n))
+
+    one, two = ("ka", "to", "mi", "ru"), ("sch", "ung", "ber", "ein")
+    rows = [(i, prose(one, 200) + " " + prose(two if i % 2 else one, 800), "two" if i % 2 else "one") for i in range(80)]
+    samples = sample_texts(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    plain = spark.createDataFrame([(i, prose(two if i % 2 else one, 50)) for i in range(20)], "doc_id long, text string")
+    found = identify_languages(plain, samples).collect()
+    assert all(r.lang_pred == ("two" if r.doc_id % 2 else "one") for r in found)
