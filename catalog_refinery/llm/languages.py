@@ -1,14 +1,16 @@
 """Language identification by cross-parsing: which language's sample text rebuilds a text from the fewest pieces.
 
 The substrings of each language's sample are held in a suffix automaton.  A text is
-parsed word by word into the longest pieces that the sample contains; the count of pieces,
-times the bits that it takes to point into the sample, measures how foreign the text is.
+parsed from its first letter to its last into the longest pieces that the sample contains,
+across word borders; the count of pieces, times the bits that it takes to point into the
+sample, measures how foreign the text is.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,10 +18,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from catalog_refinery.llm.words import NO_LETTER, find_words, per_text, text_slices, word_hashes
+from catalog_refinery.llm.words import NO_LETTER, find_words, per_text, text_slices
 
 #: Bounds of the sample per language: texts, stretches of each, and characters of a stretch.
 SAMPLE_TEXTS, STRETCHES, STRETCH_CHARS = 64, 4, 200
+#: A text is parsed in stretches side by side: bytes of one at least, and stretches of a text at most.
+PART_BYTES, PARTS = 256, 128
 _EDGE = 32  # the byte that stands before and after each word
 
 
@@ -93,46 +97,75 @@ def suffix_automaton(text: bytes, symbols: np.ndarray, n_symbols: int) -> np.nda
     return table
 
 
-Automata = tuple[np.ndarray, list[np.ndarray], np.ndarray]
+class Automata(NamedTuple):
+    """The automata of all samples in one array, and the bits that it takes to point into each sample.
+
+    A state is the place of its row in ``after``, which holds the next state for each column.
+    It is negative where the piece ends and the next one begins.
+    """
+
+    symbols: np.ndarray
+    after: np.ndarray
+    starts: np.ndarray
+    bits: np.ndarray
 
 
 def automata(samples: list[str]) -> Automata:
-    """Byte columns, one automaton per sample, and the bits that it takes to point into each."""
+    """The automata of at least one sample."""
     plain = [re.sub(rb"[^a-z\x80-\xff]+", b" ", (" " + s.lower() + " ").encode()) for s in samples]
     used = np.unique(np.frombuffer(b"".join(plain), np.uint8))
     symbols = np.zeros(256, np.int64)  # column 0: bytes that no sample has
     symbols[used] = np.arange(1, len(used) + 1)
-    return symbols, [suffix_automaton(p, symbols, len(used) + 1) for p in plain], np.log2([len(p) + 1 for p in plain])
+    tables, starts, rows, width = [], [], 0, len(used) + 1
+    for text in plain:
+        table = suffix_automaton(text, symbols, width)
+        anew = np.maximum(table[1], 1)
+        starts.append((rows + anew[symbols[_EDGE]]) * width)
+        tables.append(np.where(table > 0, (table + rows) * width, -(anew + rows) * width).ravel())
+        rows += len(table)
+    return Automata(symbols, np.concatenate(tables), np.array(starts), np.log2([len(p) + 1 for p in plain]))
 
 
-def _pieces(table: np.ndarray, text: np.ndarray, starts: np.ndarray, ends: np.ndarray, edge: int) -> np.ndarray:
-    """For each word, the pieces of a greedy parse into the automaton's longest matches."""
-    state = np.full(len(starts), max(table[1, edge], 1))
-    count = np.ones(len(starts), np.int64)
-    open_, at = np.arange(len(starts)), 0
+def _breaks(references: Automata, text: np.ndarray, borders: np.ndarray) -> np.ndarray:
+    """How often a greedy parse into longest matches starts anew, per sample (rows) and text (columns).
+
+    All stretches of a text are parsed at once, as if each began a text.  A stretch whose
+    predecessor turns out to end in another state is parsed again from there, until all fit.
+    """
+    sizes = np.diff(borders)
+    width = np.maximum(PART_BYTES, -(-sizes // PARTS))
+    first = np.concatenate(([0], np.cumsum(-(-sizes // width))))
+    of = np.repeat(np.arange(len(sizes)), np.diff(first))
+    starts = borders[of] + width[of] * (np.arange(len(of)) - first[of])
+    length = np.minimum(width[of], borders[of + 1] - starts)
+    follows = np.append(of[1:] == of[:-1], False)
+    begin = np.repeat(references.starts[:, None], len(of), axis=1)
+    end, count, open_ = begin.copy(), np.zeros(begin.shape, np.int64), np.arange(len(of))
     while len(open_):
-        place = starts[open_] + at
-        symbol = np.where(place < ends[open_], text[np.minimum(place, len(text) - 1)], edge)
-        after = table[state[open_], symbol]
-        broken = after == 0
-        count[open_[broken]] += 1
-        after[broken] = np.maximum(table[1, symbol[broken]], 1)
-        state[open_] = after
-        open_ = open_[place < ends[open_]]
-        at += 1
-    return count
+        open_ = open_[np.argsort(-length[open_], kind="stable")]
+        place, state, broken = starts[open_], begin[:, open_], np.zeros((len(begin), len(open_)), np.int64)
+        live = np.searchsorted(-length[open_], -np.arange(length[open_[0]]))  # stretches that are longer than so many bytes
+        for at, n in enumerate(live.tolist()):
+            after = references.after.take(state[:, :n] + text[place[:n] + at])
+            broken[:, :n] += after < 0
+            state[:, :n] = np.abs(after)
+        end[:, open_], count[:, open_] = state, broken
+        after = open_[follows[open_]] + 1
+        open_ = after[(end[:, after - 1] != begin[:, after]).any(axis=0)]
+        begin[:, open_] = end[:, open_ - 1]
+    return np.stack([per_text(c, first) for c in count])
 
 
 def parse_costs(texts: pa.Array, references: Automata) -> np.ndarray:
     """Bits per text (rows) and sample (columns)."""
-    symbols, tables, bits = references
     words = find_words(pc.utf8_lower(pc.fill_null(texts.cast(pa.string()), "")), NO_LETTER)
-    _, one, of = np.unique(word_hashes(words), return_index=True, return_inverse=True)
-    text = symbols[words.data]
-    return np.column_stack([
-        per_text(_pieces(table, text, words.starts[one], words.ends[one], symbols[_EDGE])[of], words.first) * b
-        for table, b in zip(tables, bits)
-    ])
+    sizes = words.ends - words.starts
+    borders = np.concatenate(([0], np.cumsum(sizes + 1)))  # one edge follows each word
+    running = np.full(borders[-1], references.symbols[_EDGE])
+    letters = words.data[~NO_LETTER[words.data]]
+    running[np.arange(len(letters)) + np.repeat(np.arange(len(sizes)), sizes)] = references.symbols[letters]
+    pieces = _breaks(references, running, borders[words.first]) + (np.diff(words.first) > 0)
+    return pieces.T * references.bits
 
 
 def identify_languages(docs: DataFrame, samples: dict[str, str], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -144,11 +177,11 @@ def identify_languages(docs: DataFrame, samples: dict[str, str], id_col: str = "
     names = sorted(samples)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        references = automata([samples[n] for n in names])
+        references = automata([samples[n] for n in names]) if names else None
         for batch in batches:
             for part in text_slices(batch, "text"):
                 text, best, score = part.column("text"), pa.nulls(part.num_rows, pa.string()), np.zeros(part.num_rows)
-                if names:
+                if references:
                     costs = parse_costs(text, references)
                     best = pa.array(names).take(pa.array(costs.argmin(axis=1)))
                     score = 1 / np.exp2(np.maximum(costs.min(axis=1, keepdims=True) - costs, -500) / 4).sum(axis=1)

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from catalog_refinery.llm import warc
 from catalog_refinery.llm.cotraining import classify_quality
-from catalog_refinery.llm.languages import identify_languages, sample_texts
+from catalog_refinery.llm.languages import automata, identify_languages, parse_costs, sample_texts
 from catalog_refinery.llm.mixing import mix_sources
 from catalog_refinery.llm.packing import pack_documents
 from catalog_refinery.llm.quality_rules import judge_quality
@@ -182,3 +182,23 @@ def test_headers_in_another_language_are_not_taken_for_the_language(spark):
     plain = spark.createDataFrame([(i, prose(two if i % 2 else one, 50)) for i in range(20)], "doc_id long, text string")
     found = identify_languages(plain, samples).collect()
     assert all(r.lang_pred == ("two" if r.doc_id % 2 else "one") for r in found)
+
+
+def test_parse_runs_across_words():
+    rng = random.Random(6)
+    words = ["".join(rng.choices("abcdé", k=rng.choice([1, 2, 5]))) for _ in range(30)]
+    samples = [" ".join(words[i * step % 30] for i in range(300)) for step in (1, 7)]  # the same words in another order
+    texts = [" ".join(rng.choices(words, k=n)) for n in (1, 5, 400, 9000)] + ["a" * 5000, "x1y" * 300, samples[0], samples[1][40:900], "", None, "7"]
+    references = automata(samples)
+    for text, costs in zip(texts, parse_costs(pa.array(texts), references)):
+        plain = [w + b" " for w in re.findall(rb"[a-z\x80-\xff]+", (text or "").encode())]
+        for sample, bits, cost in zip(samples, references.bits, costs):
+            known, piece, pieces = f" {sample} ".encode(), b" ", int(bool(plain))
+            for byte in b"".join(plain):
+                piece += bytes([byte])
+                if piece not in known:
+                    piece, pieces = bytes([byte]) if byte in known else b"", pieces + 1
+            assert cost == pieces * bits
+    for i, step in enumerate((1, 7)):
+        text = " ".join(words[(i * step + 3) % 30] for i in range(20))
+        assert parse_costs(pa.array([text]), references)[0].argmin() == i
