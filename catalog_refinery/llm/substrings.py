@@ -1,12 +1,11 @@
-"""Removal of passages that occur earlier in the corpus, by relative Lempel-Ziv parsing.
-
-All texts together are the reference.  It is indexed in blocks whose borders depend on
-the words alone: each window of ``min_words`` words belongs to the word sequence in it
-with the smallest hash, and the windows of one such anchor form a block.  Equal passages
-are thus cut into equal blocks wherever they stand.  A document is factored against the
-index: blocks that occur earlier are copied from there and join into factors.  At the
-borders of a factor a block is only copied in part; these blocks are compared window by
-window, so that the result is exact to the word.
+"""Removal of passages that occur earlier in the corpus, by anchored blocks and exact windows.
+
+All texts are cut into blocks whose borders depend on the words alone: each window of
+``min_words`` words belongs to the word sequence in it with the smallest hash, and the
+windows of one such anchor form a block.  Equal passages are thus cut into equal blocks
+wherever they stand, and a block that occurs earlier is a copy as a whole.  At the borders
+of a passage a block is only copied in part; these blocks are compared window by window,
+so that the result is exact to the word.
 
 Only one row per block is shuffled, not one per word, and each task keeps just the first
 copy of what it sees often, so that a passage shared by a third of all texts reaches the
