@@ -58,12 +58,17 @@ def mix_sources(
     source of its own.  Null and empty texts have size 0.  Repeated rows count one by one.
     The draw depends on ids, sizes and ``seed`` only, so reruns agree.
     """
-    parts = max(1, -(-docs.count() // PART_ROWS))
+    source = F.col(source_col).cast("string")
+    large = docs.groupBy(source.alias("large")).agg(F.ceil(F.count("*") / PART_ROWS).alias("parts")).where("parts > 1")
     added = ("size", "source_size", "target", "copies")
     given = {c: f"given_{i}" for i, c in enumerate(docs.columns) if c not in added}  # no clash, and unused ones are pruned
     rows = docs.select(
-        *[F.col(c).alias(name) for c, name in given.items()], F.col(source_col).cast("string").alias("source"), F.col(id_col).alias("id"), count_words(F.col(text_col)).alias("size"),
-    ).withColumn("part", F.pmod(F.xxhash64(F.lit(seed), "id"), F.lit(parts)))
+        *[F.col(c).alias(name) for c, name in given.items()], source.alias("source"), F.col(id_col).alias("id"), count_words(F.col(text_col)).alias("size"),
+    )
+    # one row per PART_ROWS documents at most, so small enough for every task
+    rows = rows.join(F.broadcast(large), F.col("source").eqNullSafe(F.col("large")), "left").withColumn(
+        "part", F.pmod(F.xxhash64(F.lit(seed), "id"), F.coalesce("parts", F.lit(1)))
+    ).drop("large", "parts")
     known = rows.groupBy("source", "part").agg(F.count("*").alias("n"), F.sum("size").alias("words"))
     targets = source_targets(known.groupBy("source").agg(F.sum("words").alias("source_size")), weights, share, most)
     ahead = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)

@@ -202,3 +202,14 @@ def test_parse_runs_across_words():
     for i, step in enumerate((1, 7)):
         text = " ".join(words[(i * step + 3) % 30] for i in range(20))
         assert parse_costs(pa.array([text]), references)[0].argmin() == i
+
+
+def test_small_source_is_mixed_in_order_of_size_beside_a_large_one(spark, monkeypatch):
+    monkeypatch.setattr("catalog_refinery.llm.mixing.PART_ROWS", 60)
+    rows = [(i, "w " * (i % 97 + 1), "small" if i < 60 else None if i < 120 else "large", 0) for i in range(2000)]
+    mixed = mix_sources(spark.createDataFrame(rows, SCHEMA), most=1.3).collect()
+    assert len(mixed) == len(rows)
+    for source in ("small", None):
+        found = sorted((r for r in mixed if r.source == source), key=lambda r: (-r["size"], r.doc_id))
+        copies = np.cumsum([r.copies for r in found])
+        assert np.abs(copies - 1.3 * np.arange(1, 61)).max() < 1
