@@ -11,10 +11,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from catalog_refinery.llm.byte_bpe import decode_ids, encode_texts, learn_lexicon
 from catalog_refinery.llm.cotraining import classify_quality
+from catalog_refinery.llm.divergence import audit_sources
 from catalog_refinery.llm.languages import identify_languages, sample_texts
 from catalog_refinery.llm.mixing import mix_sources
 from catalog_refinery.llm.packing import pack_documents
+from catalog_refinery.llm.periodic import collapse_runs
 from catalog_refinery.llm.quality_rules import judge_quality
 from catalog_refinery.llm.simhash import near_duplicate_groups
 from catalog_refinery.llm.substrings import remove_repeated_passages
@@ -101,3 +104,36 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Per document: how many periodic runs it has, the one with most periods, and digests of all runs and of the text without them."""
+    found = collapse_runs(docs)
+    # The quotient of two word counts is exact enough to order them: different ones differ in their first 53 bits.
+    rank = lambda r: F.struct(r["length"] / r["period"], -r["start"], -r["period"], r.alias("run"))
+    best = F.array_max(F.transform("runs", rank))["run"]
+    lines = F.transform("runs", lambda r: F.concat_ws(",", *[r[c].cast("string") for c in ("start", "length", "period")]))
+    return found.withColumn("best", best).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"),
+    )
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document with a lexicon of the corpus and decode it again; digests of the ids and of the text.
+
+    The vocabulary is read from the folder that TOKENIZER_DIR names.
+    """
+    docs, vocabulary = _table(spark, data_dir, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoded = encode_texts(docs, vocabulary, learn_lexicon(docs, vocabulary))
+    decoded = decode_ids(encoded.withColumn("ids_sha256", F.sha2("ids", 256)), vocabulary)
+    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def source_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language diverge in their words, and which terms mark each one out."""
+    return audit_sources(_table(spark, data_dir, "documents"))

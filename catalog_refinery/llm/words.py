@@ -111,3 +111,17 @@ def groups_in_texts(hashes: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, n
     """Number the distinct (text, hash) pairs: each item's number, and how many items share it."""
     _, number, size = np.unique(mix(hashes + text.astype(np.uint64) * np.uint64(_BASE)), return_inverse=True, return_counts=True)
     return number, size[number]
+
+
+def spans(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All positions of the stretches that begin at ``starts``, one stretch after the other."""
+    ends = np.cumsum(sizes)
+    return np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
+
+
+def byte_column(data: np.ndarray, sizes: np.ndarray, kind: pa.DataType) -> pa.Array:
+    """An Arrow column of strings or binaries that stand in ``data`` one after the other."""
+    offsets = np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
+    if offsets[-1] >= 2**31:
+        raise ValueError("these texts are too long for one Arrow column")
+    return pa.Array.from_buffers(kind, len(sizes), [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data))])
