@@ -16,6 +16,7 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,6 +26,8 @@ from catalog_refinery.plans.storage import shared_root
 SLICE_BYTES = 1 << 20
 #: Terms held by a task before it counts them.
 HELD_TERMS = 2_000_000
+#: Tasks that share the terms of one language.
+LANG_PARTS = 64
 _LOWER_CASE = np.arange(256, dtype=np.uint8)
 _LOWER_CASE[ord("A") : ord("Z") + 1] += 32
 #: For a number of bytes, the mask that keeps so many from the front of a 64-bit word.
@@ -101,7 +104,7 @@ class _TermBuckets:
 
 
 def term_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", source_col: str = "source") -> DataFrame:
-    """Occurrences ``n`` and documents ``docs`` of every term in each ``lang`` and ``source``.
+    """Occurrences ``n`` and documents ``docs`` of every term in each ``lang`` and ``source``, to be added up over several rows.
 
     A term is a run of letters, every character beyond ASCII counts as one, and only A-Z are
     lower-cased.  The empty term stands for the group itself and has all its documents; it
@@ -139,43 +142,43 @@ def term_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang",
 
     text = lambda c, name: F.coalesce(F.col(c).cast("string"), F.lit("")).alias(name)
     narrow = docs.select(text(text_col, "text"), text(lang_col, "lang"), text(source_col, "source"))
-    counted = narrow.mapInArrow(run, "lang string, source string, term string, n long, docs long")
-    return counted.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    return narrow.mapInArrow(run, "lang string, source string, term string, n long, docs long")
 
 
-def _share(count: str, total: str) -> str:
-    """SQL for 1 + floor(10**9 * (count + 2) / total), three digits at a time; null where the total is zero."""
-    rest, digits = f"({count} + 2)", []
+def _shares(counts: np.ndarray, totals: np.ndarray | int) -> np.ndarray:
+    """1 + floor(10**9 * (count + 2) / total), three digits at a time."""
+    rest, share = counts + 2, 0
     for _ in range(3):
-        digits.append(f"({rest} * 1000 div nullif({total}, 0))")
-        rest = f"({rest} * 1000 % nullif({total}, 0))"
-    return f"1 + 1000000 * {digits[0]} + 1000 * {digits[1]} + {digits[2]}"
+        digits, rest = np.divmod(rest * 1000, totals)
+        share = share * 1000 + digits
+    return share + 1
 
 
 def _divergence(p: np.ndarray, q: np.ndarray) -> np.ndarray:
     return (p - q) ** 2 // (p + q)
 
 
-def _pair_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Divergence of each two sources of a language, summed over the terms of a batch."""
-    for batch in batches:
-        langs = batch.column("lang").to_numpy(zero_copy_only=False)
-        for lang in set(langs):
-            own = batch.filter(pa.array(langs == lang))
-            absent = own.column("absent")[0].values.to_numpy()
-            rows_at_once = max(1, 500_000 // len(absent))
-            total = np.zeros((len(absent), len(absent)), np.int64)
-            for part in (own.slice(i, rows_at_once) for i in range(0, own.num_rows, rows_at_once)):
-                shares, held = np.tile(absent, (part.num_rows, 1)), part.column("held")
-                row = np.repeat(np.arange(part.num_rows), held.value_lengths().to_numpy())
-                found = held.flatten()
-                shares[row, found.field("code").to_numpy()] = found.field("share").to_numpy()
-                for a in range(len(absent) - 1):
-                    total[a, a + 1 :] += _divergence(shares[:, a : a + 1], shares[:, a + 1 :]).sum(axis=0)
-            a, b = np.triu_indices(len(absent), 1)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(a), pa.string()), pa.array(a), pa.array(b), pa.array(total[a, b])], ["lang", "a", "b", "value"]
-            )
+def _compared(terms: pa.Table, top_terms: int) -> Iterator[tuple[np.ndarray, str, np.ndarray, np.ndarray]]:
+    """Of some terms of one language: source, part, item and value of the pair sums and of each source's leading terms."""
+    sources, totals = terms.column("sources")[0].values, terms.column("totals")[0].values.to_numpy()
+    names, n_terms = sources.to_numpy(zero_copy_only=False), terms.column("n_terms")[0].as_py()
+    terms = terms.filter(pc.not_equal(terms.column("term"), ""))
+    terms = terms.take(pc.sort_indices(terms.column("term").cast(pa.binary()))).combine_chunks()
+    item, total = terms.column("term").to_numpy(), np.zeros((len(names), len(names)), np.int64)
+    for cut in range(0, len(item), max(1, 500_000 // len(names))):
+        part = terms.slice(cut, max(1, 500_000 // len(names)))
+        held, counts = part.column("held").combine_chunks(), np.zeros((part.num_rows, len(names)), np.int64)
+        row, found = np.repeat(np.arange(part.num_rows), held.value_lengths().to_numpy()), held.flatten()
+        counts[row, pc.index_in(found.field("source"), sources).to_numpy()] = found.field("n").to_numpy()
+        p, q = _shares(counts, totals + 2 * n_terms), _shares(counts.sum(axis=1), int(totals.sum()) + 2 * n_terms)
+        for a, name in enumerate(names):
+            total[a] += _divergence(p[:, a : a + 1], p).sum(axis=0)
+            more = np.flatnonzero((counts[:, a] > 0) & (p[:, a] > q))
+            value = _divergence(p[more, a], q[more])
+            first = np.argsort(-value, kind="stable")[:top_terms]  # ties stay in the order of the terms
+            yield np.full(len(first), name), "term", item[cut + more[first]], value[first]
+    a, b = np.nonzero(~np.eye(len(names), dtype=bool))
+    yield names[a], "pair", names[b], total[a, b]
 
 
 def audit_sources(
@@ -195,40 +198,29 @@ def audit_sources(
     Null texts, languages and sources count as empty.  Every row counts as a document,
     repeated ones too; other columns are ignored, and an empty table gives no rows.
     """
-    shared_root(docs.sparkSession)
-    counts = term_counts(docs, text_col, lang_col, source_col).checkpoint()
-    terms = (
-        counts.where("term != ''").groupBy("lang", "term")
-        .agg(F.sum("n").alias("lang_n"), F.sum("docs").alias("docs")).where(F.col("docs") >= min_docs).drop("docs")
-    )
-    kept = counts.drop("docs").join(terms, ["lang", "term"])
-    langs = terms.groupBy("lang").agg(F.sum("lang_n").alias("lang_total"), F.count("*").alias("n_terms"))
-    sizes = kept.groupBy("lang", "source").agg(F.sum("n").alias("total"))
-    in_lang = Window.partitionBy("lang").orderBy("source")  # one row per source
-    groups = (
-        counts.where("term = ''").select("lang", "source").join(sizes, ["lang", "source"], "left").join(langs, "lang", "left")
-        .select(
-            "lang", "source", (F.row_number().over(in_lang) - 1).cast("long").alias("code"),
-            F.expr("coalesce(total, 0) + 2 * n_terms").alias("total"), F.expr("lang_total + 2 * n_terms").alias("lang_total"),
-        ).checkpoint()
-    )
-    shares = kept.join(groups, ["lang", "source"]).select(
-        "lang", "source", "term", "code", F.expr(_share("n", "total")).alias("p"), F.expr(_share("lang_n", "lang_total")).alias("q")
-    )
 
-    by_value = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
-    marked = shares.where("p > q").select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), F.expr("(p - q) * (p - q) div (p + q)").alias("value"))
-    marked = marked.withColumn("rank", F.row_number().over(by_value)).where(F.col("rank") <= top_terms)
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for lang in batch.column("lang").unique():
+                own = pa.Table.from_batches([batch.filter(pc.equal(batch.column("lang"), lang))])
+                for source, part, item, value in _compared(own, top_terms):
+                    columns = [[lang.as_py()] * len(value), source, [part] * len(value), item]
+                    yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.string()) for c in columns), pa.array(value)], ["lang", "source", "part", "item", "value"])
 
-    absent = groups.groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("code", F.expr(_share("0", "total")).alias("p")))).alias("of"))
-    per_term = shares.groupBy("lang", "term").agg(F.collect_list(F.struct("code", F.col("p").alias("share"))).alias("held"))
-    sums = (
-        per_term.join(absent.select("lang", F.col("of.p").alias("absent")), "lang").select("lang", "absent", "held")
-        .mapInArrow(_pair_sums, "lang string, a long, b long, value long").groupBy("lang", "a", "b").agg(F.sum("value").alias("value"))
-    )
-    one, other = groups.select("lang", "source", "code"), groups.select("lang", F.col("source").alias("item"), F.col("code").alias("item_code"))
-    pairs = one.join(other, "lang").where("code != item_code").withColumns({"a": F.least("code", "item_code"), "b": F.greatest("code", "item_code")})
-    pairs = pairs.join(sums, ["lang", "a", "b"], "left").select(
-        "lang", "source", F.lit("pair").alias("part"), "item", F.coalesce("value", F.lit(0)).cast("long").alias("value")
+    shared_root(docs.sparkSession)
+    terms = (
+        term_counts(docs, text_col, lang_col, source_col).repartition("lang", "term")  # both groupings below need no other shuffle
+        .groupBy("lang", "term", "source").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+        .groupBy("lang", "term").agg(F.collect_list(F.struct("source", "n")).alias("held"), F.sum("docs").alias("docs"))
+        .where((F.col("docs") >= min_docs) | (F.col("term") == "")).drop("docs").checkpoint()
     )
-    return pairs.withColumn("rank", F.row_number().over(by_value)).unionByName(marked)
+    sources = terms.select("lang", F.inline("held")).groupBy("lang", "source").agg(F.struct("source", F.sum("n").alias("total")).alias("s"))
+    langs = sources.groupBy("lang").agg(F.sort_array(F.collect_list("s")).alias("s")).join(
+        terms.groupBy("lang").agg((F.count("*") - 1).alias("n_terms")), "lang"
+    ).withColumn("deal", F.explode(F.sequence(F.lit(0), F.lit(LANG_PARTS - 1))))
+    deal = F.pmod(F.xxhash64("term"), F.lit(LANG_PARTS)).cast("int")
+    found = terms.withColumn("deal", deal).join(langs, ["lang", "deal"]).select("lang", "term", "held", F.col("s.source").alias("sources"), F.col("s.total").alias("totals"), "n_terms")
+    values = found.mapInArrow(run, "lang string, source string, part string, item string, value long")
+    by_value = Window.partitionBy("lang", "source", "part").orderBy(F.desc("value"), "item")
+    ranked = values.groupBy("lang", "source", "part", "item").agg(F.sum("value").alias("value")).withColumn("rank", F.row_number().over(by_value))
+    return ranked.where((F.col("part") == "pair") | (F.col("rank") <= top_terms))
