@@ -14,7 +14,8 @@ from catalog_refinery.jobs.layers import NAMESPACE, store
 from catalog_refinery.operators import catalogue, graph, learning, people, quality, sketches, text, versions
 from catalog_refinery.operators import layers
 from catalog_refinery.plans.merge import merge_current_titles, merge_title_history
-from catalog_refinery.plans.storage import shared_root
+from catalog_refinery.plans.nightly import refresh_layers, store_quarters
+from catalog_refinery.plans.storage import job_folder, new_token, shared_root
 from catalog_refinery.sources.tables import drop_files, rating_codes, title_records, title_removals
 
 # Moment used by the time-travel report when no other is given.
@@ -88,6 +89,18 @@ def monthly_catalog_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def incremental_layer_refresh(spark: SparkSession, data_dir: str, folder: str) -> DataFrame:
+    """Take new drop files and takedowns into the tables below ``folder``; titles per category of the catalogue."""
+    feed = title_records(spark, data_dir), drop_files(spark, data_dir), title_removals(spark, data_dir)
+    return refresh_layers(spark, *feed, folder).read("categories")
+
+
+def versioned_catalog(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The catalogue stored as known at the end of every quarter below ``folder`` (a new one if not given), and what changed in each."""
+    feed = title_records(spark, data_dir), drop_files(spark, data_dir), title_removals(spark, data_dir)
+    return store_quarters(spark, *feed, folder or job_folder(spark, "quarters", new_token()))
+
+
 def title_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Field-level change log between consecutive kept versions."""
     return versions.title_field_changes(title_records(spark, data_dir), drop_files(spark, data_dir))
