@@ -15,6 +15,7 @@ from catalog_refinery.operators import catalogue, graph, learning, people, quali
 from catalog_refinery.operators import layers
 from catalog_refinery.plans.merge import merge_current_titles, merge_title_history
 from catalog_refinery.plans.nightly import refresh_layers, store_quarters
+from catalog_refinery.plans.publish import link_tables, publish_csv
 from catalog_refinery.plans.storage import job_folder, new_token, shared_root
 from catalog_refinery.sources.tables import drop_files, rating_codes, title_records, title_removals
 
@@ -101,6 +102,19 @@ def versioned_catalog(spark: SparkSession, data_dir: str, folder: str | None = N
     return store_quarters(spark, *feed, folder or job_folder(spark, "quarters", new_token()))
 
 
+def catalog_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the current catalogue as CSV files in the upstream format; the rows that reading them gives."""
+    titles = versions.raw_catalogue(title_records(spark, data_dir), drop_files(spark, data_dir), title_removals(spark, data_dir))
+    shared_root(spark)
+    return publish_csv(spark, titles.checkpoint(), job_folder(spark, "csv_export"), NAMESPACE, "catalog_export")
+
+
+def linked_catalog_tables(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Linked tables of titles, people, credits, categories and countries below ``folder``; the credits with names."""
+    store = link_tables(spark, _current(spark, data_dir).checkpoint(), folder or job_folder(spark, "linked", new_token()))
+    return store.read("credits").join(store.read("people"), "person_id").select("show_id", "role", "position", "person_id", "name")
+
+
 def title_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Field-level change log between consecutive kept versions."""
     return versions.title_field_changes(title_records(spark, data_dir), drop_files(spark, data_dir))

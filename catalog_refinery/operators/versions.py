@@ -115,29 +115,44 @@ def merge_latest(state: DataFrame, batch_latest: DataFrame) -> DataFrame:
 
 
 def apply_takedowns(latest: DataFrame, removals: DataFrame) -> DataFrame:
+    """The current catalogue's columns of the titles still listed."""
+    return listed_titles(latest, removals).select(*[c for c in CURRENT_COLUMNS if c in latest.columns])
+
+
+def listed_titles(latest: DataFrame, removals: DataFrame) -> DataFrame:
     """Drop titles with a takedown notice later than their current version's export."""
     last_notice = removals.where(F.col("show_id").isNotNull()).groupBy("show_id").agg(
         F.max("removed_at").alias("_last_removed_at")
     )
-    kept = latest.join(last_notice, "show_id", "left").where(
+    return latest.join(last_notice, "show_id", "left").where(
         F.col("_last_removed_at").isNull() | (F.col("_last_removed_at") <= F.col("last_exported_at"))
-    )
-    return kept.select(*[c for c in CURRENT_COLUMNS if c in latest.columns])
+    ).drop("_last_removed_at")
 
 
-def catalogue_view(records: DataFrame, drop_files: DataFrame, removals: DataFrame) -> DataFrame:
-    """The current catalogue for reports: ``current_titles`` without the number of versions.
+def _latest_texts(records: DataFrame, drop_files: DataFrame) -> DataFrame:
+    """Each title's raw fields in its latest version, and when that was exported.
 
-    Each raw field of a title's latest version is an aggregate of its own, so that fields
-    which a report does not use are neither read nor shuffled, and only the latest
-    versions are parsed.
+    Each field is an aggregate of its own, so that fields which nobody uses are neither read
+    nor shuffled.
     """
     position = F.struct(*POSITION)
-    latest = raw_versions(records, drop_files).groupBy("show_id").agg(
+    return raw_versions(records, drop_files).groupBy("show_id").agg(
         F.max("exported_at").alias("last_exported_at"), *[F.max_by(c, position).alias(c) for c in CONTENT_FIELDS]
     )
+
+
+def raw_catalogue(records: DataFrame, drop_files: DataFrame, removals: DataFrame) -> DataFrame:
+    """The current catalogue with the twelve fields as they were delivered, all text."""
+    return listed_titles(_latest_texts(records, drop_files), removals).select("show_id", *CONTENT_FIELDS)
+
+
+def catalogue_view(records: DataFrame, drop_files: DataFrame, removals: DataFrame) -> DataFrame:
+    """The current catalogue for reports: ``current_titles`` without the number of versions.
+
+    Only the latest versions are parsed, and only the fields that a report uses are read.
+    """
     extra = ["last_exported_at"]
-    return apply_takedowns(layers.silver_base(layers.bronze(latest, extra), extra), removals)
+    return apply_takedowns(layers.silver_base(layers.bronze(_latest_texts(records, drop_files), extra), extra), removals)
 
 
 def current_titles(records: DataFrame, drop_files: DataFrame, removals: DataFrame) -> DataFrame:
