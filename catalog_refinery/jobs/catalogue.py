@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from catalog_refinery.jobs.layers import NAMESPACE, store
-from catalog_refinery.operators import catalogue, graph, learning, people, quality, sketches, text, versions
+from catalog_refinery.operators import catalogue, graph, learning, people, quality, similar, sketches, text, versions
 from catalog_refinery.operators import layers
 from catalog_refinery.plans.merge import merge_current_titles, merge_title_history
 from catalog_refinery.plans.nightly import refresh_layers, store_quarters
@@ -374,6 +374,11 @@ def genre_tagger(spark: SparkSession, data_dir: str) -> DataFrame:
     return learning.genre_tagger(_current(spark, data_dir).checkpoint(eager=True))
 
 
+def similar_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each title, the five titles that share the most people with it."""
+    return similar.similar_titles(_current(spark, data_dir))
+
+
 def title_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """k-means clusters of titles by categories, countries and people."""
     return learning.title_clusters(_current(spark, data_dir).checkpoint(eager=True))
