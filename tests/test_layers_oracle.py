@@ -30,3 +30,12 @@ def test_job_matches_sql(spark, name, folder):
     actual = rows_of_spark(JOBS[name](spark, root))
     expected = rows_of_duck(duck(root), sql_statement(name))
     assert_same_rows(actual, expected, f"{name}@{folder}")
+
+
+def test_reports_come_in_order(spark):
+    root = data_dir("sf0.01")
+    by_size = [(-r["count"], r["category"]) for r in layer_jobs.gold_category_counts(spark, root).collect()]
+    assert by_size == sorted(by_size) and len(by_size) > 10
+    for streaks in (layer_jobs.cast_streaks, layer_jobs.cast_streaks_as_written):
+        names = [r["cast_name"] for r in streaks(spark, root).collect()]
+        assert names == sorted(names) and len(names) > 10  # Spark and Python both order text by code point

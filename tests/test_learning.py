@@ -54,8 +54,26 @@ def test_genre_tagger_covers_untagged_titles(current):
     assert all(r["category"] in known and 1 <= r["rank"] <= 3 for r in out)
 
 
+def test_genre_tagger_finds_hidden_categories(current):
+    """With their categories taken away, titles get one of them back more often than from the most common ones."""
+    hidden = F.xxhash64("show_id") % 5 == 0
+    held = {r[0]: set(r[1]) for r in current.where(hidden & (F.size("listed_in") > 0)).select("show_id", "listed_in").collect()}
+    out = learning.genre_tagger(current.withColumn("listed_in", F.when(~hidden, F.col("listed_in")))).collect()
+    hits = {r["show_id"] for r in out if r["category"] in held.get(r["show_id"], ())}
+    common = Counter(r[0] for r in current.where(~hidden).select(F.explode("listed_in")).collect()).most_common(3)
+    base = sum(bool(own & {c for c, _ in common}) for own in held.values())
+    assert len(hits) > base, (len(hits), base, len(held))
+
+
 def test_clusters_assign_every_title_once(current):
     out = learning.title_clusters(current, k=8).collect()
     ids = [r["show_id"] for r in out]
     assert len(ids) == len(set(ids)) == current.count()
-    assert {r["cluster"] for r in out} <= set(range(8))
+    assert {r["cluster"] for r in out} == set(range(8))
+    # Titles of one cluster share more categories than titles at large.
+    listed = {r[0]: frozenset(r[1] or []) for r in current.select("show_id", "listed_in").collect()}
+    def alike(groups):
+        pairs = [(a, b) for g in groups for a, b in zip(g, g[1:])]
+        return sum(bool(listed[a] & listed[b]) for a, b in pairs) / len(pairs)
+    clusters = [[r["show_id"] for r in out if r["cluster"] == c] for c in range(8)]
+    assert alike(clusters) > 1.2 * alike([ids])
