@@ -15,85 +15,113 @@ from __future__ import annotations
 
 import os
 import string
-import struct
 from bisect import bisect_right, insort
 from collections.abc import Iterable, Iterator
+from itertools import chain, repeat
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catalog_refinery.llm.words import text_slices
+from catalog_refinery.llm.words import Words, find_words, spans, text_slices, word_hashes
 
 ID_BYTES = 4
+SLICE_BYTES = 1 << 20
 #: Tokens held before packing, and words whose ids a task remembers.
 BUFFER_TOKENS, KNOWN_WORDS = 2_000_000, 800_000
+_BREAKS, _IS_MARK, _IS_LETTER = np.zeros((3, 256), bool)
+_BREAKS[[0x20, 0x0A]] = True
 #: ASCII punctuation that never joins the letters before it.
-_MARKS = string.punctuation.replace("'", "")
+_IS_MARK[list(string.punctuation.replace("'", "").encode())] = True
+_IS_LETTER[list(string.ascii_letters.encode())] = True
 _PIECE = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long, window long, step_group long"
 #: A piece: token count, order of arrival, first token, document id, the document's token count, ids.
 Piece = tuple[int, int, int, int, int, bytes]
 
 
-def _id_bytes(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
-
-
 class WordTokens:
     """Token ids of texts, found word by word.
 
     Right for vocabularies that ignore case and never join characters across a space or line
-    break, nor letters with the punctuation behind them.
+    break, nor letters with the punctuation behind them.  Words are told apart by 64-bit
+    hashes, and each is tokenised once as long as it is remembered.
     """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.known = Tokenizer.from_file(path), {}
+        self.tokenizer = Tokenizer.from_file(path)
+        # Most vocabularies only lower-case plain letters before their model takes over; then that is done here.
+        self.lower_only = self._prepared(string.ascii_letters) == [string.ascii_lowercase * 2]
+        self._forget()
 
-    def _learn(self, words: set[str]) -> None:
-        """Words of any kind, each as a text of its own."""
-        new = list(words.difference(self.known))
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = _id_bytes(found.ids)
+    def _forget(self) -> None:
+        self.place: dict[int, int] = {}
+        self.ids, self.begin, self.size = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
-    def _learn_letters(self, words: set[str]) -> None:
-        """Words of letters only: the vocabulary's own steps take them all at once, its model one by one."""
-        new = list(words.difference(self.known))
-        text = " ".join(new)
+    def _prepared(self, text: str) -> list[str]:
+        """What the model gets of a text."""
         if self.tokenizer.normalizer:
             text = self.tokenizer.normalizer.normalize_str(text)
-        pieces = self.tokenizer.pre_tokenizer.pre_tokenize_str(text)
-        if len(pieces) != len(new):  # a letter that the vocabulary counts as a mark
-            return self._learn(words)
+        return [piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    def _tokenized(self, words: list[str]) -> list[list[int]]:
+        """Ids of single words; the model takes those of letters at once, the library any others."""
+        letters = [i for i, w in enumerate(words) if w.isalpha() and not (self.lower_only and w.isascii())]
+        pieces: dict[int, str] = {i: w.lower() for i, w in enumerate(words) if w.isascii() and w.isalpha()} if self.lower_only else {}
+        prepared = self._prepared(" ".join(words[i] for i in letters))
+        if len(prepared) == len(letters):  # else one has a letter that the vocabulary counts as a mark
+            pieces |= zip(letters, prepared)
         tokenize = self.tokenizer.model.tokenize
-        for word, (piece, _) in zip(new, pieces):
-            self.known[word] = _id_bytes([t.id for t in tokenize(piece)])
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
+        found = {i: [t.id for t in tokenize(piece)] for i, piece in pieces.items()}
+        other = [i for i in range(len(words)) if i not in pieces]
+        encoded = self.tokenizer.encode_batch_fast([words[i] for i in other], add_special_tokens=False)
+        found |= {i: e.ids for i, e in zip(other, encoded)}
+        return [found[i] for i in range(len(words))]
+
+    def _learn(self, words: Words, new: np.ndarray, hashes: list[int]) -> None:
+        spelled = [words.data[a:b].tobytes().decode() for a, b in zip(words.starts[new].tolist(), words.ends[new].tolist())]
+        ids = self._tokenized(spelled)
+        size = np.fromiter(map(len, ids), np.int64, len(ids))
+        self.place.update(zip(hashes, range(len(self.size), len(self.size) + len(size))))
+        self.begin = np.concatenate((self.begin, len(self.ids) + np.cumsum(size) - size))
+        self.size = np.concatenate((self.size, size))
+        self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(ids), np.uint32, size.sum())))
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
         """Little-endian 32-bit ids of each text."""
-        split = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        letters, other, marked = set(), set(), []
-        for word in set().union(*split).difference(self.known):
-            stem = word.rstrip(_MARKS)
-            if not stem.isalpha() or "\u0130" in stem:  # in lower case that letter ends in a mark
-                other.add(word)
-                continue
-            letters.add(stem)
-            if len(stem) < len(word):
-                marked.append(word)
-                other.add(word[len(stem) :])
-        self._learn_letters(letters)
-        self._learn(other)
-        for word in marked:
-            stem = word.rstrip(_MARKS)
-            self.known[word] = self.known[stem] + self.known[word[len(stem) :]]
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        if len(self.place) > KNOWN_WORDS:
+            self._forget()
+        words = _without_marks(find_words(texts, _BREAKS))
+        hashes, one, which = np.unique(word_hashes(words), return_index=True, return_inverse=True)
+        hashes = hashes.tolist()
+        place = np.fromiter(map(self.place.get, hashes, repeat(-1)), np.int64, len(hashes))
+        new = np.flatnonzero(place < 0)
+        if len(new):
+            self._learn(words, one[new], [hashes[i] for i in new.tolist()])
+            place[new] = np.arange(len(self.size) - len(new), len(self.size))
+        place = place[which]
+        size = self.size[place]
+        ids = self.ids[spans(self.begin[place], size)].astype("<u4").tobytes()
+        ends = (ID_BYTES * np.concatenate(([0], np.cumsum(size)))[words.first]).tolist()
+        return [ids[a:b] for a, b in zip(ends, ends[1:])]
+
+
+def _without_marks(words: Words) -> Words:
+    """Cut the punctuation at the end of words of plain letters off as words of its own."""
+    letters_end = np.maximum.accumulate(np.where(_IS_MARK[words.data], 0, np.arange(1, len(words.data) + 1)))
+    end = letters_end[words.ends - 1] if len(words.ends) else words.ends
+    others = np.concatenate(([0], np.cumsum(~_IS_LETTER[words.data])))
+    cut = (end > words.starts) & (end < words.ends)
+    cut[cut] = others[end[cut]] == others[words.starts[cut]]
+    place = np.concatenate(([0], np.cumsum(1 + cut)))
+    starts, ends = np.repeat(words.starts, 1 + cut), np.repeat(words.ends, 1 + cut)
+    starts[place[1:][cut] - 1] = ends[place[1:][cut] - 2] = end[cut]
+    return Words(words.data, starts, ends, place[words.first], words.offsets)
 
 
 def _part(piece: Piece, a: int, b: int) -> Piece:
@@ -179,8 +207,8 @@ def pack_documents(
             return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*out), kinds)], names)
 
         for batch in batches:
-            for part in text_slices(batch, "text"):
-                for doc, ids in zip(part.column("doc_id").to_pylist(), tokens.encode(part.column("text").to_pylist())):
+            for part in text_slices(batch, "text", SLICE_BYTES):
+                for doc, ids in zip(part.column("doc_id").to_pylist(), tokens.encode(part.column("text"))):
                     size = len(ids) // ID_BYTES + 1
                     waiting.append((size, n, 0, doc, size, ids + end))
                     held, n = held + size, n + 1

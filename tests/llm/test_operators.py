@@ -100,7 +100,7 @@ def test_mix_meets_targets(spark):
 
 def test_packing_holds_every_token_once(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    rows = [(i, t) for i, t, *_ in some_docs()[:50]] + [(70, None), (71, "It's  éa, b\x0b\tC'Re <|endoftext|>'s\n\n")]
+    rows = [(i, t) for i, t, *_ in some_docs()[:50]] + [(70, None), (71, "It's  éa, b\x0b\tC'Re <|endoftext|>'s\n\n"), (72, "\u0f57, \u0130! ABC.")]
     pieces = pack_documents(spark.createDataFrame(rows, "doc_id long, text string").repartition(2), path).collect()
     by_doc, by_sequence, tokenizer = defaultdict(list), defaultdict(list), Tokenizer.from_file(path)
     for p in pieces:
