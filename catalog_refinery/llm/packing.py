@@ -15,10 +15,12 @@ from __future__ import annotations
 
 import os
 import string
+import sys
 from bisect import bisect_right, insort
 from collections.abc import Iterable, Iterator
 from itertools import chain, repeat
 from operator import itemgetter
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -111,6 +113,13 @@ class WordTokens:
         return [ids[a:b] for a, b in zip(ends, ends[1:])]
 
 
+def word_tokens(path: str) -> WordTokens:
+    """The words of a vocabulary file, remembered by this Python process for its later tasks."""
+    # Functions of this package reach a process anew with every task; what is to stay needs a module of its own.
+    kept = vars(sys.modules.setdefault("remembered_word_tokens", ModuleType("remembered_word_tokens")))
+    return kept.get(path) or kept.setdefault(path, WordTokens(path))
+
+
 def _without_marks(words: Words) -> Words:
     """Cut the punctuation at the end of words of plain letters off as words of its own."""
     letters_end = np.maximum.accumulate(np.where(_IS_MARK[words.data], 0, np.arange(1, len(words.data) + 1)))
@@ -189,7 +198,7 @@ def pack_documents(
         raise ValueError("windows must be positive and sorted from the longest")
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, first = WordTokens(tokenizer), TaskContext.get().partitionId() << 40
+        tokens, first = word_tokens(tokenizer), TaskContext.get().partitionId() << 40
         end, held, waiting, n, made, filled = end_id.to_bytes(ID_BYTES, "little"), 0, [], 0, 0, 0
         names = [c.split()[0] for c in _PIECE.split(", ")]
 
