@@ -9,9 +9,11 @@ from catalog_refinery.plans.pipeline import BRONZE_TABLE, DEFAULT_NAMESPACE
 from catalog_refinery.plans.refresh import refresh_table
 from catalog_refinery.plans.storage import new_token
 from catalog_refinery.sources import csv_exports
+from catalog_refinery.sources.large_csv import read_large_exports
 
 EXTERNAL_TABLE = "raw_titles_ext"
 QUARANTINE_TABLE = "raw_titles_quarantine"
+RECORDS_TABLE = "raw_titles_records"
 
 
 def ingest_csv_to_bronze(
@@ -28,3 +30,8 @@ def ingest_csv_to_bronze(
     parsed = csv_exports.parse_exports(spark, path)
     refresh_table(spark, csv_exports.quarantine(parsed), namespace, QUARANTINE_TABLE, run_id=run_id)
     return refresh_table(spark, layers.bronze_from_parsed(parsed), namespace, BRONZE_TABLE, run_id=run_id)
+
+
+def ingest_large_csv(spark: SparkSession, path: str, namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
+    """Store every record of the export files, malformed ones too, with its place in its file; many tasks share a file."""
+    return refresh_table(spark, read_large_exports(spark, path), namespace, RECORDS_TABLE)
