@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from catalog_refinery.jobs.layers import NAMESPACE, store
 from catalog_refinery.operators import catalogue, graph, learning, people, quality, similar, sketches, text, versions
 from catalog_refinery.operators import layers
+from catalog_refinery.plans.lookups import distinct_by_period, month_periods, other_credits, store_credit_index, store_day_sketches
 from catalog_refinery.plans.merge import merge_current_titles, merge_title_history
 from catalog_refinery.plans.nightly import refresh_layers, store_quarters
 from catalog_refinery.plans.publish import link_tables, publish_csv
@@ -24,6 +25,7 @@ DEFAULT_AS_OF = dt.datetime(2023, 1, 1, 0, 0, 0)
 # Export period of the files that are backed out when no other is given.
 FAULTY_FROM, FAULTY_UNTIL = dt.datetime(2022, 1, 1), dt.datetime(2022, 7, 1)
 DEFAULT_KEYWORD = "curse"
+DEFAULT_SHOW = "s100000000002"
 
 
 def _current(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -327,6 +329,26 @@ def approx_titles_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.approx_titles_per_country(_base(spark, data_dir))
 
 
+def approx_distinct_by_period(
+    spark: SparkSession, data_dir: str, periods: list[tuple[dt.date, dt.date]] | None = None, folder: str | None = None
+) -> DataFrame:
+    """Estimated titles and cast names delivered in each period (first and last day), from daily summaries below ``folder``.
+
+    Without ``periods``, from every month with records to the same and every later one.
+    """
+    feed = title_records(spark, data_dir), drop_files(spark, data_dir)
+    days = store_day_sketches(spark, *feed, folder or job_folder(spark, "day_sketches", new_token())).read("days")
+    wanted = spark.createDataFrame(periods, "first_day date, last_day date") if periods is not None else month_periods(days)
+    return distinct_by_period(days, wanted)
+
+
+def cast_lookup(spark: SparkSession, data_dir: str, show_id: str = DEFAULT_SHOW) -> DataFrame:
+    """Everything else that the cast members of a title appear in, from a credit table stored for lookups by name."""
+    titles = _current(spark, data_dir)
+    credits = store_credit_index(spark, titles, NAMESPACE, "credits_by_name")
+    return other_credits(credits, titles, show_id)
+
+
 def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile running time per rating."""
     return sketches.approx_duration_quantiles(_current(spark, data_dir))

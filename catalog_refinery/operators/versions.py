@@ -40,8 +40,12 @@ def _listed_files(drop_files: DataFrame) -> DataFrame:
 
 def raw_versions(records: DataFrame, drop_files: DataFrame) -> DataFrame:
     """Clean records with a show_id from listed files, raw text kept, plus their file's exported_at."""
-    clean = layers.clean_records(records).where(F.col("show_id").isNotNull())
-    return clean.join(_listed_files(drop_files), "file_name")
+    return clean_versions(records.where(F.col("show_id").isNotNull()), drop_files)
+
+
+def clean_versions(records: DataFrame, drop_files: DataFrame) -> DataFrame:
+    """Clean records from listed files, also those without a show_id, plus their file's exported_at."""
+    return layers.clean_records(records).join(_listed_files(drop_files), "file_name")
 
 
 def silver_versions(records: DataFrame, drop_files: DataFrame) -> DataFrame:

@@ -63,6 +63,21 @@ def _category_changes(titles: DataFrame, sign: int) -> DataFrame:
     return own.select("category", F.lit(sign).cast("long").alias("titles"))
 
 
+def unseen(store: PartStore, records: DataFrame, drop_files: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The received files that are not in the store's table ``files``, and their records.
+
+    If a file in that table has since been replaced, withdrawn or given another export time,
+    the store is emptied and all files are new.
+    """
+    files = received_files(records, drop_files, store.folder).drop("feed")
+    held = store.read("files", files)
+    if not held.exceptAll(files).isEmpty():
+        store.clear()
+        held = store.read("files", files)
+    new = files.join(held, "file_name", "left_anti")
+    return new, records.join(new.select("file_name"), "file_name", "left_semi")
+
+
 def refresh_layers(
     spark: SparkSession, records: DataFrame, drop_files: DataFrame, removals: DataFrame, folder: str, n_parts: int = 32
 ) -> PartStore:
@@ -73,13 +88,7 @@ def refresh_layers(
     neither new files nor new takedowns writes nothing.
     """
     store = PartStore(spark, folder, n_parts)
-    files = received_files(records, drop_files, folder).drop("feed")
-    held = store.read("files", files)
-    if not held.exceptAll(files).isEmpty():
-        store.clear()
-        held = store.read("files", files)
-    new = files.join(held, "file_name", "left_anti")
-    fresh = records.join(new.select("file_name"), "file_name", "left_semi")
+    new, fresh = unseen(store, records, drop_files)
     taken, figures = take_in(store, fresh, drop_files, removals), {}
     if taken:
         parts, before, after = taken
