@@ -2,7 +2,9 @@
 
 Every job takes ``(spark, data_dir)`` where ``data_dir`` holds the catalogue's
 Parquet tables, and returns a DataFrame.  Jobs whose purpose is to maintain a
-table store it with a safe full refresh and return the stored rows.
+table store it with a safe full refresh and return the stored rows.  With
+``partitions``, the records of a small feed that lies in few files are first dealt over so
+many tasks.
 """
 
 from __future__ import annotations
@@ -18,38 +20,38 @@ from catalog_refinery.sources.tables import title_records
 NAMESPACE = pipeline.DEFAULT_NAMESPACE
 
 
-def _bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    return layers.bronze(title_records(spark, data_dir))
+def _bronze(spark: SparkSession, data_dir: str, partitions: int | None = None) -> DataFrame:
+    return layers.bronze(title_records(spark, data_dir, partitions))
 
 
-def _base(spark: SparkSession, data_dir: str) -> DataFrame:
-    return layers.silver_base(_bronze(spark, data_dir))
+def _base(spark: SparkSession, data_dir: str, partitions: int | None = None) -> DataFrame:
+    return layers.silver_base(_bronze(spark, data_dir, partitions))
 
 
-def _credits(spark: SparkSession, data_dir: str) -> DataFrame:
+def _credits(spark: SparkSession, data_dir: str, partitions: int | None = None) -> DataFrame:
     """(cast_name, release_year) per credit: silver cast projected to what streaks need."""
-    base = _base(spark, data_dir).select("cast", "release_year")
+    base = _base(spark, data_dir, partitions).select("cast", "release_year")
     return base.select(F.explode("cast").alias("cast_name"), "release_year")
 
 
-def bronze_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_titles(spark: SparkSession, data_dir: str, partitions: int | None = None) -> DataFrame:
     """Bronze layer from the loaded raw records, stored as ``bronze_titles`` (full refresh)."""
-    return pipeline.store_bronze(spark, _bronze(spark, data_dir), NAMESPACE)
+    return pipeline.store_bronze(spark, _bronze(spark, data_dir, partitions), NAMESPACE)
 
 
-def silver_titles_base(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_titles_base(spark: SparkSession, data_dir: str, partitions: int | None = None) -> DataFrame:
     """Silver base layer (minutes and seasons split out), stored as ``silver_titles_base``."""
-    return pipeline.store_silver_base(spark, _bronze(spark, data_dir), NAMESPACE)
+    return pipeline.store_silver_base(spark, _bronze(spark, data_dir, partitions), NAMESPACE)
 
 
-def silver_titles_cast(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_titles_cast(spark: SparkSession, data_dir: str, partitions: int | None = None) -> DataFrame:
     """Silver cast layer (one row per credit), stored sorted by name as ``silver_titles_cast``."""
-    return pipeline.store_silver_cast(spark, _base(spark, data_dir), NAMESPACE)
+    return pipeline.store_silver_cast(spark, _base(spark, data_dir, partitions), NAMESPACE)
 
 
-def gold_category_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_category_counts(spark: SparkSession, data_dir: str, partitions: int | None = None) -> DataFrame:
     """Distinct titles per category, stored as ``gold_aggr_category`` and reported largest first."""
-    return pipeline.present_gold(pipeline.store_gold(spark, _base(spark, data_dir), NAMESPACE))
+    return pipeline.present_gold(pipeline.store_gold(spark, _base(spark, data_dir, partitions), NAMESPACE))
 
 
 def category_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,15 +66,15 @@ def category_counts_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.category_counts_by_type(_base(spark, data_dir))
 
 
-def cast_streaks_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
+def cast_streaks_as_written(spark: SparkSession, data_dir: str, partitions: int | None = None) -> DataFrame:
     """Cast names with a run of three credits by the row-numbering rule over all credit rows."""
-    keys = streaks.streak_keys(_credits(spark, data_dir), "cast_name", "release_year", 3, distinct_periods_only=False)
+    keys = streaks.streak_keys(_credits(spark, data_dir, partitions), "cast_name", "release_year", 3, distinct_periods_only=False)
     return keys.orderBy("cast_name")
 
 
-def cast_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def cast_streaks(spark: SparkSession, data_dir: str, partitions: int | None = None) -> DataFrame:
     """Cast names with titles released in at least three consecutive years."""
-    keys = streaks.streak_keys(_credits(spark, data_dir), "cast_name", "release_year", 3)
+    keys = streaks.streak_keys(_credits(spark, data_dir, partitions), "cast_name", "release_year", 3)
     return keys.orderBy("cast_name")
 
 
@@ -94,9 +96,9 @@ def malformed_record_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return bad.select("file_name", "record_no", "show_id", F.col("release_year").alias("release_year_text"))
 
 
-def catalog_refresh_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_refresh_end_to_end(spark: SparkSession, data_dir: str, partitions: int | None = None) -> DataFrame:
     """Rebuild bronze, silver base, silver cast and gold tables; returns the stored gold rows."""
-    return pipeline.run_pipeline(spark, title_records(spark, data_dir), NAMESPACE)
+    return pipeline.run_pipeline(spark, title_records(spark, data_dir, partitions), NAMESPACE)
 
 
 def table_detail(spark: SparkSession, data_dir: str) -> DataFrame:
