@@ -36,6 +36,12 @@ def distinct_periods(df: DataFrame, key: str, period: str) -> DataFrame:
     return df.select(key, period).where(F.col(key).isNotNull() & F.col(period).isNotNull()).distinct()
 
 
+def long_runs(df: DataFrame, key: str, period: str, min_length: int = 3) -> DataFrame:
+    """Every run of at least ``min_length`` consecutive distinct periods of each key: first and last period."""
+    runs = _islands(distinct_periods(df, key, period), key, period).where(F.col("length") >= min_length)
+    return runs.select(key, F.col("start").alias("first_year"), (F.col("start") + F.col("length") - 1).alias("last_year"))
+
+
 def longest_runs(df: DataFrame, key: str, period: str) -> DataFrame:
     """Per key: the longest run of consecutive distinct periods and where it starts.
 
