@@ -7,6 +7,7 @@ exported version of every title, with takedowns applied.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,8 +18,9 @@ from catalog_refinery.plans.lookups import distinct_by_period, month_periods, ot
 from catalog_refinery.plans.merge import merge_current_titles, merge_title_history
 from catalog_refinery.plans.nightly import refresh_layers, store_quarters
 from catalog_refinery.plans.publish import link_tables, publish_csv
+from catalog_refinery.plans.search import search_titles, store_search_index
 from catalog_refinery.plans.storage import job_folder, new_token, shared_root
-from catalog_refinery.sources.tables import drop_files, rating_codes, title_records, title_removals
+from catalog_refinery.sources.tables import drop_files, rating_codes, title_records, title_removals, title_synopses
 
 # Moment used by the time-travel report when no other is given.
 DEFAULT_AS_OF = dt.datetime(2023, 1, 1, 0, 0, 0)
@@ -26,6 +28,7 @@ DEFAULT_AS_OF = dt.datetime(2023, 1, 1, 0, 0, 0)
 FAULTY_FROM, FAULTY_UNTIL = dt.datetime(2022, 1, 1), dt.datetime(2022, 7, 1)
 DEFAULT_KEYWORD = "curse"
 DEFAULT_SHOW = "s100000000002"
+DEFAULT_SEARCHES = ("haunted hotel", "cold case in a border town", "friendly dragons", "Detective", "court papers")
 
 
 def _current(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,6 +142,20 @@ def removal_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def record_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered record's end: rejected, superseded, taken down or in the catalogue."""
+    return versions.record_outcomes(
+        title_records(spark, data_dir), drop_files(spark, data_dir), title_removals(spark, data_dir)
+    )
+
+
+def title_listing_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each title was in the catalogue, and the takedown that ended each period."""
+    return versions.listing_periods(
+        title_records(spark, data_dir), drop_files(spark, data_dir), title_removals(spark, data_dir)
+    )
+
+
 # --- catalogue reports -------------------------------------------------------------------------
 
 
@@ -401,6 +418,12 @@ def similar_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar.similar_titles(_current(spark, data_dir))
 
 
+def catalog_search(spark: SparkSession, data_dir: str, searches: Sequence[str] = DEFAULT_SEARCHES) -> DataFrame:
+    """The ten best matches of each search text in titles, descriptions and synopses, from a stored word index."""
+    store_search_index(spark, _current(spark, data_dir), title_synopses(spark, data_dir), NAMESPACE)
+    return search_titles(spark, NAMESPACE, searches)
+
+
 def title_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """k-means clusters of titles by categories, countries and people."""
     return learning.title_clusters(_current(spark, data_dir).checkpoint(eager=True))

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from catalog_refinery.functions.parsing import utc_date
+from catalog_refinery.functions.parsing import is_malformed_year, utc_date
 from catalog_refinery.operators import layers
 from catalog_refinery.operators.sequences import neighbour_in_sequence
 from catalog_refinery.plans.storage import shared_root
@@ -390,6 +390,68 @@ def removal_reconciliation(records: DataFrame, drop_files: DataFrame, removals:
     return joined.select("show_id", "removed_at", "reason", "copies", status.alias("status"))
 
 
+def record_outcomes(records: DataFrame, drop_files: DataFrame, removals: DataFrame) -> DataFrame:
+    """What became of every delivered record, and which version of its title came after it.
+
+    A title may be in a large share of all records: versions are ordered by day, and takedowns
+    meet only the latest version of each title.
+    """
+    kept_fields = [F.first(c).alias(c) for c in ("show_id", "release_year")]
+    delivered = records.groupBy("file_name", "record_no").agg(*kept_fields).join(_listed_files(drop_files), "file_name", "left")
+    rejected = (
+        F.when(is_malformed_year("release_year"), "malformed")
+        .when(F.col("show_id").isNull(), "no_show_id")
+        .when(F.col("exported_at").isNull(), "unlisted_file")
+    )
+    judged = delivered.withColumn("outcome", rejected).drop("release_year")
+    kept = judged.where(F.col("outcome").isNull())
+    followed = neighbour_in_sequence(
+        kept, "show_id", POSITION, utc_date("exported_at"), F.struct("file_name", "record_no"), "_next", direction="next"
+    )
+    notices = removals.groupBy("show_id").agg(F.max("removed_at").alias("_removed_at"))
+    latest = raw_versions(records, drop_files).groupBy("show_id").agg(F.max(F.struct(*POSITION)).alias("_last"))
+    gone = latest.join(notices, "show_id").where(F.col("_removed_at") > F.col("_last.exported_at")).select(
+        "_last.file_name", "_last.record_no", F.lit("taken_down").alias("_gone")
+    )
+    outcome = F.when(F.col("_next").isNotNull(), "superseded").otherwise(F.coalesce("_gone", F.lit("current")))
+    ended = followed.join(gone, ["file_name", "record_no"], "left").withColumn("outcome", outcome)
+    columns = ["file_name", "record_no", "show_id", "outcome"]
+    return ended.select(*columns, F.col("_next.file_name").alias("next_file"), F.col("_next.record_no").alias("next_record")).unionByName(
+        judged.where(F.col("outcome").isNotNull()).select(*columns), allowMissingColumns=True
+    )
+
+
+def listing_periods(records: DataFrame, drop_files: DataFrame, removals: DataFrame) -> DataFrame:
+    """When each title was in the catalogue, which takedown ended the period, and how many versions it saw.
+
+    A title is listed from an export until the first notice later than its latest export.
+    Exports of days without a notice of the title count as one event, so that a title which is
+    re-sent all the time has few events.
+    """
+    notices = removals.groupBy("show_id", F.col("removed_at").alias("_off")).agg(F.min("reason").alias("_reason"))
+    notice_days = notices.select("show_id", utc_date("_off").alias("_day"), F.lit(True).alias("_busy")).distinct()
+    exports = raw_versions(records, drop_files).select("show_id", *POSITION).distinct().withColumn("_day", utc_date("exported_at"))
+    moment = F.when(F.col("_busy"), F.col("exported_at"))
+    sent = exports.join(notice_days, ["show_id", "_day"], "left").groupBy("show_id", "_day", moment.alias("_moment")).agg(
+        F.min("exported_at").alias("_at"), F.max("exported_at").alias("_out"), F.count(F.lit(1)).alias("_n")
+    )
+    events = sent.drop("_day", "_moment").unionByName(notices.withColumn("_at", F.col("_off")), allowMissingColumns=True)
+    in_order = Window.partitionBy("show_id").orderBy("_at", F.col("_off").asc_nulls_first())
+    # A notice counts unless it comes before any export or at the moment of the latest one.
+    counts = F.coalesce(F.col("_off") > F.max("_out").over(in_order), F.lit(False))
+    ruled = events.withColumn("_counts", counts)
+    unlisted = F.lag("_counts", 1, False).over(in_order) | F.max("_out").over(in_order.rowsBetween(Window.unboundedPreceding, -1)).isNull()
+    marked = ruled.select(
+        "*", (F.col("_out").isNotNull() & unlisted).cast("int").alias("_starts"), (F.col("_counts") & ~unlisted).alias("_ends")
+    )
+    periods = marked.withColumn("_period", F.sum("_starts").over(in_order)).where("_period > 0").groupBy("show_id", "_period")
+    return periods.agg(
+        F.min("_at").alias("listed_from"),
+        F.max(F.when(F.col("_ends"), F.struct("_off", "_reason"))).alias("_end"),
+        F.sum("_n").alias("versions"),
+    ).select("show_id", "listed_from", F.col("_end._off").alias("listed_until"), F.col("_end._reason").alias("reason"), "versions")
+
+
 def category_takedowns(records: DataFrame, drop_files: DataFrame, removals: DataFrame) -> DataFrame:
     """Per category of the titles' latest versions: how many titles are taken down right now.
 

@@ -57,6 +57,11 @@ def title_removals(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "title_removals")
 
 
+def title_synopses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Longer texts about titles (show_id, synopsis), kept apart from the feed."""
+    return read_table(spark, data_dir, "title_synopses")
+
+
 def rating_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reference list of maturity rating codes."""
     return read_table(spark, data_dir, "rating_codes")

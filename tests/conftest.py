@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 
 os.environ.setdefault("TZ", "UTC")
 
-TABLES = ["title_records", "drop_files", "export_lines", "title_removals", "rating_codes"]
+TABLES = ["title_records", "drop_files", "export_lines", "title_removals", "title_synopses", "rating_codes"]
 
 
 def data_root() -> str:
