@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from catalog_refinery.jobs.layers import NAMESPACE, store
-from catalog_refinery.operators import catalogue, graph, learning, people, quality, similar, sketches, text, versions
+from catalog_refinery.operators import catalogue, graph, learning, people, quality, similar, sketches, spellings, text, versions
 from catalog_refinery.operators import layers
 from catalog_refinery.plans.lookups import distinct_by_period, month_periods, other_credits, store_credit_index, store_day_sketches
 from catalog_refinery.plans.merge import merge_current_titles, merge_title_history
@@ -282,6 +282,11 @@ def cast_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return people.cast_name_variants(layers.silver_cast(_base(spark, data_dir)).select("cast_name"))
 
 
+def similar_cast_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of cast names that differ by a few letters, likely misspellings of one person."""
+    return spellings.similar_names(spellings.cast_spellings(_current(spark, data_dir)).checkpoint())
+
+
 # --- quality -----------------------------------------------------------------------------------
 
 

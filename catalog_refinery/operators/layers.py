@@ -145,22 +145,16 @@ def gold_category_counts(base: DataFrame) -> DataFrame:
     return count_by_member(base, "listed_in", "show_id", "category", "count")
 
 
-def rank_by_count(counts: DataFrame, count_col: str = "count", group_cols: list[str] | None = None) -> DataFrame:
-    """Add ``rank`` = 1 + number of rows (in the same group) with a strictly larger count.
-
-    Tied counts share a rank and the next rank skips.  Instead of ordering all
-    rows of a group in one window task, the rank is computed from the
-    histogram of count values: there are at most about sqrt(2 * total) distinct
-    counts per group, so the ordered window only sees that many rows, and the
-    result is joined back on (group, count).
+def rank_by_count(counts: DataFrame, count_col: str = "count") -> DataFrame:
+    """Add ``rank`` = 1 + number of rows with a strictly larger count; tied rows share a rank.
+
+    Instead of ordering all rows in one task, the rank is computed from the histogram of count
+    values: there are at most about sqrt(2 * total) of them.  The result is joined back on the count.
     """
-    keys = list(group_cols or [])
-    hist = counts.groupBy(*keys, count_col).agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy(*keys).orderBy(F.desc(count_col)).rowsBetween(Window.unboundedPreceding, -1)
-    hist = hist.select(
-        *keys, count_col, (F.lit(1) + F.coalesce(F.sum("_n").over(w), F.lit(0))).cast("int").alias("rank")
-    )
-    return counts.join(hist, [*keys, count_col])
+    hist = counts.groupBy(count_col).agg(F.count(F.lit(1)).alias("_n"))
+    larger = Window.orderBy(F.desc(count_col)).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = hist.select(count_col, (F.lit(1) + F.coalesce(F.sum("_n").over(larger), F.lit(0))).cast("int").alias("rank"))
+    return counts.join(ranks, count_col)
 
 
 def category_counts_by_type(base: DataFrame) -> DataFrame:

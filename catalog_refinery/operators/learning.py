@@ -26,6 +26,8 @@ from pyspark.sql.window import Window
 from catalog_refinery.functions.parsing import words
 
 NUM_FEATURES = 1 << 18
+# Fits end when they have converged, long before this many steps.
+MAX_STEPS = 10_000
 # Naive Bayes keeps one dense row of feature weights per category.
 TAGGER_FEATURES = 1 << 16
 
@@ -66,7 +68,7 @@ def is_test_title(show_id: Column | str = "show_id") -> Column:
 
 
 def _classify(
-    labelled: DataFrame, unlabelled: DataFrame, prediction_name: str, reg: float = 0.001, max_iter: int = 100
+    labelled: DataFrame, unlabelled: DataFrame, prediction_name: str, reg: float = 0.001
 ) -> DataFrame:
     """Train on labelled non-test rows; predict test and unlabelled rows.
 
@@ -77,8 +79,8 @@ def _classify(
     train = labelled.where(~F.col("_test"))
     indexer = StringIndexer(inputCol="label_text", outputCol="label", handleInvalid="skip")
     tf = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=NUM_FEATURES)
-    idf = IDF(inputCol="tf", outputCol="features", minDocFreq=2)
-    lr = LogisticRegression(maxIter=max_iter, regParam=reg, elasticNetParam=0.0, family="multinomial")
+    idf = IDF(inputCol="tf", outputCol="features")
+    lr = LogisticRegression(maxIter=MAX_STEPS, regParam=reg, elasticNetParam=0.0, family="multinomial")
     model = Pipeline(stages=[indexer, tf, idf, lr]).fit(train)
     labels = model.stages[0].labels
     to_text = IndexToString(inputCol="prediction", outputCol=prediction_name, labels=labels)
@@ -146,6 +148,6 @@ def title_clusters(cur: DataFrame, k: int = 12, seed: int = 5) -> DataFrame:
     rows = cur.select("show_id", tokens.alias("tokens"))
     tf = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=1 << 16)
     norm = Normalizer(inputCol="tf", outputCol="features", p=2.0)
-    km = KMeans(k=k, seed=seed, maxIter=30, featuresCol="features", predictionCol="cluster")
+    km = KMeans(k=k, seed=seed, maxIter=MAX_STEPS, featuresCol="features", predictionCol="cluster")
     model = Pipeline(stages=[tf, norm, km]).fit(rows)
     return model.transform(rows).select("show_id", F.col("cluster").cast("int"))

@@ -16,8 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from catalog_refinery.operators.layers import rank_by_count
-
 
 def credits(cur: DataFrame) -> DataFrame:
     """(cast_name, show_id, release_year) once per array element (a name listed twice gives two rows)."""
@@ -50,8 +48,9 @@ def top_cast_per_category(cur: DataFrame, top: int = 10) -> DataFrame:
         "show_id", F.explode(F.array_distinct("listed_in")).alias("category"), F.array_distinct("cast").alias("_c")
     ).select("category", F.explode("_c").alias("cast_name"))
     counts = rows.groupBy("category", "cast_name").agg(F.count(F.lit(1)).alias("titles"))
-    ranked = rank_by_count(counts, "titles", ["category"])
-    return ranked.where(F.col("rank") <= top).select("category", "cast_name", "titles", "rank")
+    # Spark keeps only the leading names of each task before it brings a category together.
+    ranked = counts.withColumn("rank", F.rank().over(Window.partitionBy("category").orderBy(F.desc("titles"))))
+    return ranked.where(F.col("rank") <= top)
 
 
 def co_star_pairs(cur: DataFrame, min_shared: int = 2) -> DataFrame:

@@ -459,7 +459,7 @@ def category_takedowns(records: DataFrame, drop_files: DataFrame, removals: Data
     before the removed titles are dropped; a title counts once per distinct
     category it lists.
     """
-    latest = latest_versions(silver_versions(records, drop_files))
+    latest = layers.bronze(_latest_texts(records, drop_files), ["last_exported_at"])
     last_notice = removals.where(F.col("show_id").isNotNull()).groupBy("show_id").agg(
         F.max("removed_at").alias("_last_removed_at")
     )

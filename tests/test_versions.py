@@ -7,8 +7,10 @@ import random
 
 from pyspark.sql import functions as F
 
+from catalog_refinery.operators import versions
 from catalog_refinery.operators.sequences import neighbour_in_sequence
 from catalog_refinery.operators.versions import late_files
+from catalog_refinery.sources.tables import RAW_FIELDS
 
 UTC = dt.timezone.utc
 
@@ -137,3 +139,42 @@ def test_removal_statuses(spark):
         "s3": (1, "removed", "quality_issue"),
         "s9": (1, "unknown_title", "rights_dispute"),
     }
+
+
+def _made_up_feed(spark):
+    """Files 1 to 4, exported on those days of March, two titles and their notices; all made up for the test."""
+
+    def day(n, hour=0):
+        return dt.datetime(2022, 3, n, hour, tzinfo=dt.timezone.utc)
+
+    files = spark.createDataFrame([(f"f{n}", day(n)) for n in (1, 2, 3, 4)], "file_name string, exported_at timestamp")
+    sent = [("a", "f1", 1), ("a", "f1", 1), ("a", "f1", 2), ("a", "f2", 1), ("a", "f4", 1), ("b", "f3", 1), (None, "f3", 2), ("c", "f9", 1)]
+    rows = [{"show_id": s, "file_name": f, "record_no": n, "release_year": "2001"} for s, f, n in sent]
+    rows.append({"show_id": "a", "file_name": "f4", "record_no": 2, "release_year": "n/a"})
+    names = [*RAW_FIELDS, "file_name", "record_no"]
+    ddl = ", ".join(f"`{c}` {'bigint' if c == 'record_no' else 'string'}" for c in names)
+    records = spark.createDataFrame([tuple(r.get(c) for c in names) for r in rows], ddl)
+    notices = [
+        ("a", day(1) - dt.timedelta(days=9), "before any export"), ("a", day(2), "as it is sent"), ("a", day(2, 5), "first"),
+        ("a", day(2, 6), "second"), ("a", day(2, 5), "first"), ("b", day(5), None), ("x", day(5), "unknown"),
+    ]
+    return day, (records, files, spark.createDataFrame(notices, "show_id string, removed_at timestamp, reason string"))
+
+
+def test_listing_periods_begin_and_end_with_exports_and_notices(spark):
+    day, feed = _made_up_feed(spark)
+    got = versions.listing_periods(*feed).selectExpr("show_id", "unix_seconds(listed_from)", "unix_seconds(listed_until)", "reason", "versions")
+    at = lambda *a: int(day(*a).timestamp())
+    assert sorted(map(tuple, got.collect()), key=str) == [
+        ("a", at(1), at(2, 5), "first", 3), ("a", at(4), None, None, 1), ("b", at(3), at(5), None, 1),
+    ]
+
+
+def test_every_record_has_one_outcome(spark):
+    _, feed = _made_up_feed(spark)
+    got = {(r.file_name, r.record_no): (r.outcome, r.next_file, r.next_record) for r in versions.record_outcomes(*feed).collect()}
+    assert got == {
+        ("f1", 1): ("superseded", "f1", 2), ("f1", 2): ("superseded", "f2", 1), ("f2", 1): ("superseded", "f4", 1),
+        ("f4", 1): ("current", None, None), ("f3", 1): ("taken_down", None, None), ("f3", 2): ("no_show_id", None, None),
+        ("f9", 1): ("unlisted_file", None, None), ("f4", 2): ("malformed", None, None),
+    }
