@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -82,35 +83,42 @@ def near_duplicate_descriptions(
     A band bucket holding many identical descriptions yields exactly the
     pairs that must be reported (all of them have Jaccard 1).
     """
-    k = bands * rows_per_band
     shared_root(cur.sparkSession)
-    tokens = cur.select("show_id", words("description").alias("_w"))
-    docs = tokens.select("show_id", shingles("_w").alias("sh")).where(F.size("sh") > 0).checkpoint(eager=True)
-    # One 64-bit hash per shingle, then k salted re-hashes minimised per title in
-    # one grouped (code-generated) aggregation.
+    # Short texts are dropped by their number of words: a condition on the shingles would be
+    # checked before the words are stored, and split the text again for every shingle.
+    tokens = cur.select("show_id", words("description").alias("_w")).where(F.size("_w") >= 3)
+    docs = tokens.select("show_id", shingles("_w").alias("sh")).repartition("show_id").checkpoint(eager=True)
     hashed = docs.select("show_id", F.explode("sh").alias("_s")).select(
         "show_id", F.xxhash64(F.lit(seed), F.col("_s")).alias("_h")
     )
-    mins = hashed.groupBy("show_id").agg(
-        *[F.min(F.xxhash64(F.lit(seed * 1000 + j), F.col("_h"))).alias(f"_m{j}") for j in range(k)]
-    )
-    banded = mins.select(
-        "show_id",
-        F.posexplode(
-            F.array(*[F.xxhash64(*[F.col(f"_m{b * rows_per_band + r}") for r in range(rows_per_band)]) for b in range(bands)])
-        ).alias("band", "bucket"),
-    )
-    left = banded.select(F.col("show_id").alias("show_id_a"), "band", "bucket")
-    right = banded.select(F.col("show_id").alias("show_id_b"), "band", "bucket")
-    candidates = (
-        left.join(right, ["band", "bucket"]).where(F.col("show_id_a") < F.col("show_id_b")).select("show_id_a", "show_id_b").distinct()
-    )
+
+    # Each shingle sets one of 128 bits.  A bit that only one of two titles has stands for a shingle that
+    # the other lacks, which bounds what they share and drops most unlike pairs before their texts are joined.
+    bit = F.expr("shiftleft(1L, int(_h & 63))")
+    sketch = [F.count(F.lit(1)).alias("n")] + [
+        F.coalesce(F.bit_or(F.when(F.col("_h").bitwiseAND(64) == half * 64, bit)), F.lit(0)).alias(f"bits_{half}") for half in (0, 1)
+    ]
+
+    def buckets(some: range) -> DataFrame:
+        """The buckets of some bands: salted re-hashes of the shingles, minimised per title."""
+        salts = {b: [seed * 1000 + b * rows_per_band + r for r in range(rows_per_band)] for b in some}
+        mins = hashed.groupBy("show_id").agg(
+            *sketch, *[F.min(F.xxhash64(F.lit(j), F.col("_h"))).alias(f"_m{j}") for js in salts.values() for j in js]
+        )
+        named = [F.struct(F.lit(b).alias("band"), F.xxhash64(*[f"_m{j}" for j in js]).alias("bucket")) for b, js in salts.items()]
+        return mins.select("show_id", "n", "bits_0", "bits_1", F.inline(F.array(*named)))
+
+    # Spark compiles aggregations of few columns only, so the bands are taken a few at a time.
+    banded = reduce(DataFrame.union, [buckets(range(b, min(b + 4, bands))) for b in range(0, bands, 4)]).checkpoint(eager=True)
+    missing = "bit_count({0}.bits_0 & ~{1}.bits_0) + bit_count({0}.bits_1 & ~{1}.bits_1)"
+    shared = F.expr(f"least(a.n - ({missing.format('a', 'b')}), b.n - ({missing.format('b', 'a')}))")
+    alike = shared / (F.col("a.n") + F.col("b.n") - shared) >= min_jaccard
+    met = banded.alias("a").join(banded.alias("b"), ["band", "bucket"]).where((F.col("a.show_id") < F.col("b.show_id")) & alike)
+    candidates = met.select(F.col("a.show_id").alias("show_id_a"), F.col("b.show_id").alias("show_id_b")).distinct()
     sets = docs.select(F.col("show_id").alias("_id"), "sh")
     a = sets.select(F.col("_id").alias("show_id_a"), F.col("sh").alias("sa"))
     b = sets.select(F.col("_id").alias("show_id_b"), F.col("sh").alias("sb"))
     scored = candidates.join(a, "show_id_a").join(b, "show_id_b").select(
-        "show_id_a",
-        "show_id_b",
-        (F.size(F.array_intersect("sa", "sb")) / F.size(F.array_union("sa", "sb"))).alias("jaccard"),
+        "show_id_a", "show_id_b", F.size(F.array_intersect("sa", "sb")).alias("both"), (F.size("sa") + F.size("sb")).alias("all")
     )
-    return scored.where(F.col("jaccard") >= min_jaccard)
+    return scored.select("show_id_a", "show_id_b", F.expr("both / (all - both)").alias("jaccard")).where(F.col("jaccard") >= min_jaccard)
