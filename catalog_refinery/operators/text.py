@@ -37,11 +37,16 @@ def description_keyword_search(cur: DataFrame, word: str) -> DataFrame:
 
 
 def description_word_counts(cur: DataFrame) -> DataFrame:
-    """Word frequencies across descriptions: occurrences and number of titles using each word."""
-    rows = cur.select("show_id", F.explode(words("description")).alias("word"))
-    return rows.groupBy("word").agg(
-        F.count(F.lit(1)).alias("occurrences"), F.count_distinct("show_id").alias("titles")
+    """Word frequencies across descriptions: occurrences and number of titles using each word.
+
+    A title's repeats of a word are counted within its row, so only one row per word and task is shuffled.
+    """
+    found = cur.select(F.col("show_id").isNotNull().cast("long").alias("title"), words("description").alias("_w"))
+    entries = F.concat(
+        F.transform("_w", lambda w: F.struct(w.alias("word"), F.lit(1).cast("long").alias("occurrences"), F.lit(0).cast("long").alias("titles"))),
+        F.transform(F.array_distinct("_w"), lambda w: F.struct(w.alias("word"), F.lit(0).cast("long").alias("occurrences"), F.col("title").alias("titles"))),
     )
+    return found.select(F.inline(entries)).groupBy("word").agg(F.sum("occurrences").alias("occurrences"), F.sum("titles").alias("titles"))
 
 
 def duplicate_title_candidates(cur: DataFrame) -> DataFrame:

@@ -15,3 +15,11 @@ def test_long_near_duplicates_take_seconds(spark):
     rows = [tuple(r) for r in text.near_duplicate_descriptions(titles.repartition(1)).collect()]
     assert rows == [("a", "b", 39997 / 39999)]
     assert time.monotonic() - begun < 60
+
+
+def test_word_counts_shuffle_words_only(spark):
+    titles = spark.createDataFrame([("a", "Boo, boo who"), ("b", "who"), ("c", None), ("d", "")], "show_id string, description string")
+    counts = text.description_word_counts(titles.repartition(1).checkpoint())
+    assert sorted(map(tuple, counts.collect())) == [("boo", 2, 1), ("who", 2, 2)]
+    plan = counts._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "hashpartitioning" in line and "show_id" in line]
