@@ -53,13 +53,19 @@ def top_cast_per_category(cur: DataFrame, top: int = 10) -> DataFrame:
     return ranked.where(F.col("rank") <= top)
 
 
-def co_star_pairs(cur: DataFrame, min_shared: int = 2) -> DataFrame:
-    """Unordered pairs of different cast names sharing at least ``min_shared`` titles."""
+def co_star_pairs(cur: DataFrame, min_shared: int = 2, pairs_per_task: int = 500_000) -> DataFrame:
+    """Unordered pairs of different cast names sharing at least ``min_shared`` titles.
+
+    A title has many more pairs than names, so the pairs are dealt over tasks by their own number.
+    """
     people = _on_two_titles(_distinct_people(cur, "cast", "n"), "n")
-    a = people.select("show_id", F.col("n").alias("name_a"))
-    b = people.select("show_id", F.col("n").alias("name_b"))
-    pairs = a.join(b, "show_id").where(F.col("name_a") < F.col("name_b"))
-    counted = pairs.groupBy("name_a", "name_b").agg(F.count(F.lit(1)).alias("shared_titles"))
+    casts = people.groupBy("show_id").agg(F.sort_array(F.collect_list("n")).alias("names")).select("names").checkpoint()
+    size = F.size("names").cast("long")
+    total = casts.agg(F.sum(size * (size - 1) / 2)).first()[0] or 0
+    first = casts.select("names", F.posexplode("names").alias("at", "name_a"))
+    pairs = first.select("name_a", F.explode(F.slice("names", F.col("at") + 2, F.size("names"))).alias("name_b"))
+    dealt = pairs.repartition(int(total // pairs_per_task) + 1, "name_a", "name_b")
+    counted = dealt.groupBy("name_a", "name_b").agg(F.count(F.lit(1)).alias("shared_titles"))
     return counted.where(F.col("shared_titles") >= min_shared)
 
 
