@@ -10,24 +10,36 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from catalog_refinery.functions.parsing import words
 from catalog_refinery.plans.refresh import refresh_table
+from catalog_refinery.plans.storage import keep
 
 #: BM25: how soon repeats of a word stop counting, and how much long texts are held back.
 SATURATION, LENGTH_WEIGHT = 1.2, 0.75
 
 
-def store_search_index(spark: SparkSession, titles: DataFrame, synopses: DataFrame, namespace: str) -> None:
-    """Index the words of each title's name, description and synopsis; missing texts add no words."""
+def _word_counts(words: str) -> Column:
+    """Each distinct word of a sorted array column with how often it is there (``word``, ``times``)."""
+    placed = F.transform(words, lambda w, i: F.struct(w.alias("word"), (i + 2 - F.array_position(words, w)).alias("times"), F.get(words, i + 1).alias("next")))
+    return F.transform(F.filter(placed, lambda x: ~x["word"].eqNullSafe(x["next"])), lambda x: F.struct(x["word"].alias("word"), x["times"].alias("times")))
+
+
+def store_search_index(spark: SparkSession, titles: DataFrame, synopses: DataFrame, namespace: str, words_per_task: int = 1_000_000) -> None:
+    """Index the words of each title's name, description and synopsis; missing texts add no words.
+
+    Words are counted within their title, and sorted in tasks of about ``words_per_task`` words.
+    """
     texts = titles.select("show_id", "title", "description").join(synopses.select("show_id", "synopsis"), "show_id", "left")
     found = F.coalesce(words(F.concat_ws("\n", "title", "description", "synopsis")), F.array())
-    docs = texts.select("show_id", "title", found.alias("words")).withColumn("length", F.size("words"))
+    docs = keep(texts.select("show_id", "title", F.sort_array(found).alias("words")).withColumn("length", F.size("words")))
     refresh_table(spark, docs.select("show_id", "title", "length"), namespace, "search_titles")
-    counts = docs.select("show_id", "length", F.explode("words").alias("word")).groupBy("word", "show_id", "length")
-    refresh_table(spark, counts.agg(F.count(F.lit(1)).alias("times")), namespace, "search_words", sort_by=["word", "show_id"])
+    counts = docs.select("show_id", "length", F.inline(_word_counts("words"))).select("word", "show_id", "length", "times")
+    tasks = (docs.agg(F.sum("length")).first()[0] or 0) // words_per_task + 1
+    order = ["word", "show_id"]
+    refresh_table(spark, counts.repartitionByRange(tasks, *order).sortWithinPartitions(*order), namespace, "search_words")
 
 
 def search_titles(spark: SparkSession, namespace: str, searches: Sequence[str], top: int = 10) -> DataFrame:
