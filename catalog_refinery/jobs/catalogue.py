@@ -19,7 +19,7 @@ from catalog_refinery.plans.merge import merge_current_titles, merge_title_histo
 from catalog_refinery.plans.nightly import refresh_layers, store_quarters
 from catalog_refinery.plans.publish import link_tables, publish_csv
 from catalog_refinery.plans.search import search_titles, store_search_index
-from catalog_refinery.plans.storage import job_folder, new_token, shared_root
+from catalog_refinery.plans.storage import job_folder, keep, new_token, shared_root
 from catalog_refinery.sources.tables import drop_files, rating_codes, title_records, title_removals, title_synopses
 
 # Moment used by the time-travel report when no other is given.
@@ -405,17 +405,17 @@ def cast_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def title_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Film or series predicted for held-out titles and titles with a missing or malformed type."""
-    return learning.title_type_classifier(_current(spark, data_dir).checkpoint(eager=True))
+    return learning.title_type_classifier(keep(_current(spark, data_dir)))
 
 
 def rating_audience_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audience group predicted for held-out titles and titles without a usable rating."""
-    return learning.rating_audience_classifier(_current(spark, data_dir).checkpoint(eager=True), rating_codes(spark, data_dir))
+    return learning.rating_audience_classifier(keep(_current(spark, data_dir)), rating_codes(spark, data_dir))
 
 
 def genre_tagger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to three suggested categories for each title listing none."""
-    return learning.genre_tagger(_current(spark, data_dir).checkpoint(eager=True))
+    return learning.genre_tagger(keep(_current(spark, data_dir)))
 
 
 def similar_titles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -431,7 +431,7 @@ def catalog_search(spark: SparkSession, data_dir: str, searches: Sequence[str] =
 
 def title_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """k-means clusters of titles by categories, countries and people."""
-    return learning.title_clusters(_current(spark, data_dir).checkpoint(eager=True))
+    return learning.title_clusters(keep(_current(spark, data_dir)))
 
 
 def category_takedowns(spark: SparkSession, data_dir: str) -> DataFrame:
