@@ -30,7 +30,7 @@ def store_day_sketches(spark: SparkSession, records: DataFrame, drop_files: Data
     ).checkpoint()
     parts = sorted(r.part for r in found.select(store.part_of("day").alias("part")).distinct().collect())
     merged = store.read("days", found, parts).union(found).groupBy("day").agg(*[F.hll_union_agg(c).alias(c) for c in ("titles", "names")])
-    store.write_parts("days", merged, "day", parts)
+    store.write_parts("days", store.deal(merged, "day"), "day", parts)
     store.write("files", new.coalesce(1), add=True)
     store.commit()
     return store

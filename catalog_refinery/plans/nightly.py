@@ -41,8 +41,15 @@ def take_in(
     if not parts:
         return None
     before = store.read("titles", empty, parts)
-    merged = versions.merge_latest(before.drop("listed"), new).join(notices, "show_id", "left")
-    store.write_parts("titles", merged.withColumn("listed", listed).drop("_removed_at"), "show_id", parts)
+    # Stored titles, new ones and notices meet in one shuffle, by the part in which they are stored.
+    position = ["last_exported_at", "_file", "_rec"]
+    payload = [c for c in before.columns if c not in ("show_id", "versions", "listed", *position)]
+    found = before.drop("listed").unionByName(new).select("show_id", F.struct(*position, *payload).alias("best"), "versions")
+    dealt = store.deal(found.unionByName(notices, allowMissingColumns=True), "show_id").groupBy("part", "show_id").agg(
+        F.max("best").alias("best"), F.sum("versions").alias("versions"), F.max("_removed_at").alias("_removed_at")
+    )
+    merged = dealt.where("best is not null").select("part", "show_id", "best.*", "versions", "_removed_at").withColumn("listed", listed)
+    store.write_parts("titles", merged.select("part", *before.columns), "show_id", parts)
     return parts, before, store.read("titles", parts=parts)
 
 
@@ -92,7 +99,7 @@ def refresh_layers(
     taken, figures = take_in(store, fresh, drop_files, removals), {}
     if taken:
         parts, before, after = taken
-        store.write_parts("credits", layers.silver_cast(after.where("listed")), "show_id", parts, sort_by="cast_name")
+        store.write_parts("credits", store.deal(layers.silver_cast(after.where("listed")), "show_id"), "show_id", parts, sort_by="cast_name")
         changes = _category_changes(before, -1).union(_category_changes(after, 1))
         counts = store.read("categories", changes).union(changes).groupBy("category").agg(F.sum("titles").alias("titles"))
         store.write("categories", counts.where("titles != 0").coalesce(1))

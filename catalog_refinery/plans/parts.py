@@ -59,11 +59,15 @@ class PartStore:
         schema = T.StructType.fromJson(json.loads(self.schemas[table])) if table in self.schemas else like.schema
         return self.spark.read.schema(schema).parquet(*[f"{self.folder}/{f}" for f in kept]) if kept else self.spark.createDataFrame([], schema)
 
-    def write_parts(self, table: str, rows: DataFrame, key: str, parts: Iterable[int], sort_by: str | None = None) -> None:
-        """Replace the given parts of a table; ``rows`` must hold keys of these parts only."""
-        path = f"{table}/{new_token()}"
-        dealt = rows.withColumn("part", self.part_of(key)).repartition("part").sortWithinPartitions("part", sort_by or key)
-        dealt.write.partitionBy("part").parquet(f"{self.folder}/{path}")
+    def deal(self, rows: DataFrame, key: str) -> DataFrame:
+        """``rows`` with their ``part``, each part in one task."""
+        return rows.withColumn("part", self.part_of(key)).repartition("part")
+
+    def write_parts(self, table: str, dealt: DataFrame, key: str, parts: Iterable[int], sort_by: str | None = None) -> None:
+        """Replace the given parts of a table by rows that ``deal`` has dealt; they must hold keys of these parts only."""
+        path, rows = f"{table}/{new_token()}", dealt.drop("part")
+        dealt = dealt.sortWithinPartitions("part", sort_by or key)
+        dealt.write.option("compression", "zstd").partitionBy("part").parquet(f"{self.folder}/{path}")
         files = self.spark.read.schema(dealt.schema).parquet(f"{self.folder}/{path}").inputFiles()
         filled = {int(re.search(r"/part=(\d+)/", f)[1]) for f in files}
         folders = list(self.folders.get(table) or [None] * self.n_parts)
