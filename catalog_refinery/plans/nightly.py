@@ -99,7 +99,9 @@ def refresh_layers(
     taken, figures = take_in(store, fresh, drop_files, removals), {}
     if taken:
         parts, before, after = taken
-        store.write_parts("credits", store.deal(layers.silver_cast(after.where("listed")), "show_id"), "show_id", parts, sort_by="cast_name")
+        dealt = store.deal(after.where("listed"), "show_id")
+        credits = layers.explode_members(dealt.select("part", *layers.SILVER_BASE_COLUMNS), "cast", "cast_name")
+        store.write_parts("credits", credits.select("part", *layers.SILVER_CAST_COLUMNS), "show_id", parts, sort_by="cast_name")
         changes = _category_changes(before, -1).union(_category_changes(after, 1))
         counts = store.read("categories", changes).union(changes).groupBy("category").agg(F.sum("titles").alias("titles"))
         store.write("categories", counts.where("titles != 0").coalesce(1))
