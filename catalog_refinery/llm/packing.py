@@ -18,7 +18,7 @@ import string
 import sys
 from bisect import bisect_right, insort
 from collections.abc import Iterable, Iterator
-from itertools import chain, repeat
+from itertools import chain
 from operator import itemgetter
 from types import ModuleType
 
@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from catalog_refinery.llm.words import Words, find_words, spans, text_slices, word_hashes
 
 ID_BYTES = 4
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 256 << 10
 #: Tokens held before packing, and words whose ids a task remembers.
 BUFFER_TOKENS, KNOWN_WORDS = 2_000_000, 800_000
 _BREAKS, _IS_MARK, _IS_LETTER = np.zeros((3, 256), bool)
@@ -62,8 +62,9 @@ class WordTokens:
         self._forget()
 
     def _forget(self) -> None:
-        self.place: dict[int, int] = {}
-        self.ids, self.begin, self.size = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        # Words by rising hash; arrays take a tenth of the room of a dictionary.
+        self.known = np.zeros(0, np.uint64)
+        self.ids, self.begin, self.size = np.zeros(0, np.uint32), np.zeros(0, np.uint32), np.zeros(0, np.uint32)
 
     def _prepared(self, text: str) -> list[str]:
         """What the model gets of a text."""
@@ -85,30 +86,29 @@ class WordTokens:
         found |= {i: e.ids for i, e in zip(other, encoded)}
         return [found[i] for i in range(len(words))]
 
-    def _learn(self, words: Words, new: np.ndarray, hashes: list[int]) -> None:
+    def _learn(self, words: Words, new: np.ndarray, hashes: np.ndarray) -> None:
+        """Remember the ids of the words ``new``, whose hashes rise and are not known."""
         spelled = [words.data[a:b].tobytes().decode() for a, b in zip(words.starts[new].tolist(), words.ends[new].tolist())]
         ids = self._tokenized(spelled)
-        size = np.fromiter(map(len, ids), np.int64, len(ids))
-        self.place.update(zip(hashes, range(len(self.size), len(self.size) + len(size))))
-        self.begin = np.concatenate((self.begin, len(self.ids) + np.cumsum(size) - size))
-        self.size = np.concatenate((self.size, size))
+        size = np.fromiter(map(len, ids), np.uint32, len(ids))
+        place = np.searchsorted(self.known, hashes)
+        self.known = np.insert(self.known, place, hashes)
+        self.begin = np.insert(self.begin, place, len(self.ids) + np.cumsum(size) - size)
+        self.size = np.insert(self.size, place, size)
         self.ids = np.concatenate((self.ids, np.fromiter(chain.from_iterable(ids), np.uint32, size.sum())))
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Little-endian 32-bit ids of each text."""
-        if len(self.place) > KNOWN_WORDS:
+        if len(self.known) > KNOWN_WORDS:
             self._forget()
         words = _without_marks(find_words(texts, _BREAKS))
         hashes, one, which = np.unique(word_hashes(words), return_index=True, return_inverse=True)
-        hashes = hashes.tolist()
-        place = np.fromiter(map(self.place.get, hashes, repeat(-1)), np.int64, len(hashes))
-        new = np.flatnonzero(place < 0)
+        new = np.flatnonzero(np.searchsorted(self.known, hashes) == np.searchsorted(self.known, hashes, "right"))
         if len(new):
-            self._learn(words, one[new], [hashes[i] for i in new.tolist()])
-            place[new] = np.arange(len(self.size) - len(new), len(self.size))
-        place = place[which]
-        size = self.size[place]
-        ids = self.ids[spans(self.begin[place], size)].astype("<u4").tobytes()
+            self._learn(words, one[new], hashes[new])
+        place = np.searchsorted(self.known, hashes)[which]
+        size = self.size[place].astype(np.int64)
+        ids = self.ids[spans(self.begin[place].astype(np.int64), size)].astype("<u4").tobytes()
         ends = (ID_BYTES * np.concatenate(([0], np.cumsum(size)))[words.first]).tolist()
         return [ids[a:b] for a, b in zip(ends, ends[1:])]
 

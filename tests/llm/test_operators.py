@@ -7,6 +7,7 @@ import itertools
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -17,7 +18,7 @@ from catalog_refinery.llm import warc
 from catalog_refinery.llm.cotraining import classify_quality
 from catalog_refinery.llm.languages import automata, identify_languages, parse_costs, sample_texts
 from catalog_refinery.llm.mixing import mix_sources
-from catalog_refinery.llm.packing import pack_documents
+from catalog_refinery.llm.packing import WordTokens, pack_documents
 from catalog_refinery.llm.quality_rules import judge_quality
 from catalog_refinery.llm.text_stats import text_stats
 from catalog_refinery.llm.toxicity import learn_grammar, score_toxicity, without_copies
@@ -119,6 +120,21 @@ def test_packing_holds_every_token_once(spark):
     assert max(sizes) <= 2048 and sum(s not in (256, 512, 1024, 2048) for s in sizes) <= 2
 
 
+def test_remembered_words_take_little_memory():
+    """Many different words, made up for the test: their ids stay right, and little is kept for each."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokens, tokenizer = WordTokens(path), Tokenizer.from_file(path)
+    texts = [" ".join(f"{'abcdefghij'[j % 10]}{i * 5000 + j}" for j in range(5000)) for i in range(16)]
+    tracemalloc.start()
+    for text in texts:
+        tokens.encode(pa.array([text]))
+    kept, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert kept < 150 * 80_000
+    for text in texts[::5]:
+        assert np.frombuffer(tokens.encode(pa.array([text]))[0], "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_learned_operators(spark):
     rows = some_docs(200)
     docs = spark.createDataFrame(rows, SCHEMA)
