@@ -1,33 +1,50 @@
 """Names that differ by a few letters: an exact edit-distance join without comparing all pairs.
 
-Up to a fifth of the longer name's letters may differ.  Cut that name into so few pieces that
-one of them must hold at most one of the edits.  This piece then turns up in the other name with
-at most one edit: at its start for the first piece, at its end for the last one, anywhere for
-others.  Two texts are one edit apart if they agree once a letter is left out of one or both, so
-names meet in an ordinary join on such shortened pieces.  The distance decides about each match.
+Up to a fifth of the longer name's letters may differ.  Two names so many edits apart agree once
+that many letters are left out of each, so names meet in an ordinary join on what remains of
+them: nearly all that meet are alike, also where thousands share a first name.
+
+Longer names would leave too many remainders.  They are cut into so few pieces that one must hold
+at most one of the edits.  This piece then turns up in the other name with at most one edit: at
+its start for the first piece, at its end for the last one, anywhere for others.  The distance
+decides about each match.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import combinations
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catalog_refinery.operators.people import name_key
 
 #: One letter in so many may differ.
 LETTERS_PER_EDIT = 5
+#: Names with more edits than this are cut into pieces.
+WHOLE_EDITS = 3
 
 
 def _pieces(length: int) -> list[tuple[str, int, int]]:
-    """Place, start and end of the pieces of a name of this length."""
-    n = length // LETTERS_PER_EDIT // 2 + 1
-    places = ["whole"] if n == 1 else ["first", *["inner"] * (n - 2), "last"]
+    """Place, start and end of the pieces of a long name; shorter names have none."""
+    edits = length // LETTERS_PER_EDIT
+    if edits <= WHOLE_EDITS:
+        return []
+    n = edits // 2 + 1
+    places = ["first", *["inner"] * (n - 2), "last"]
     return [(place, length * i // n, length * (i + 1) // n) for i, place in enumerate(places)]
 
 
+def _remainders(name: str) -> set[str]:
+    """What stays of a name without up to a fifth of its letters; nothing for long names."""
+    edits = len(name) // LETTERS_PER_EDIT
+    if edits > WHOLE_EDITS:
+        return set()
+    return {"".join(kept) for n in range(edits + 1) for kept in combinations(name, len(name) - n)}
+
+
 def _shortened(text: str) -> Iterator[str]:
     return (text[:i] + text[i + 1 :] for i in range(len(text)))
 
@@ -46,8 +63,6 @@ def _parts(name: str, place: str, size: int) -> list[str]:
     """What a piece of ``size`` letters at this place of another name can match."""
     if size > len(name) or size < 1:
         return []
-    if place == "whole":
-        return [name] if size == len(name) else []
     if place == "inner":
         return [name[i : i + size] for i in range(len(name) - size + 1)]
     return [name[:size] if place == "first" else name[-size:]]
@@ -71,29 +86,27 @@ def similar_names(names: DataFrame) -> DataFrame:
     Names are compared as they are, blanks included; those under five letters are in no pair.
     """
 
-    @F.pandas_udf("array<string>")
-    def pieces(texts: pd.Series) -> pd.Series:
-        return texts.map(_piece_keys)
-
-    @F.pandas_udf("array<string>")
-    def searches(texts: pd.Series) -> pd.Series:
-        return texts.map(_search_keys)
-
-    sized = names.where(F.col("name").isNotNull()).withColumn("n", F.length("name"))
-    longer, shorter = (
-        sized.where(F.col("n") >= least).select(
-            F.explode(F.transform(keys("name"), lambda k: F.xxhash64(k))).alias("key"), F.struct("n", "name", "titles").alias(side)
-        )
-        for side, keys, least in (("a", pieces, LETTERS_PER_EDIT), ("b", searches, LETTERS_PER_EDIT - 1))
-    )
-    edits = F.levenshtein("a.name", "b.name")
-    close = longer.join(shorter, "key").where((F.col("a") > F.col("b")) & (edits * LETTERS_PER_EDIT <= F.col("a.n")))
-    one, other = F.struct("a.name", "a.titles"), F.struct("b.name", "b.titles")
-    pairs = close.select("a", "b").distinct().select(F.least(one, other).alias("x"), F.greatest(one, other).alias("y"), edits.alias("edits"))
-    return pairs.select(
-        F.col("x.name").alias("name_a"), F.col("y.name").alias("name_b"), "edits",
-        F.col("x.titles").alias("titles_a"), F.col("y.titles").alias("titles_b"),
-    )
+    def keyed(keys: Callable[[str], Iterable[str]], least: int) -> DataFrame:
+        @F.pandas_udf("array<string>")
+        def found(texts: pd.Series) -> pd.Series:
+            return texts.map(lambda name: list(keys(name)))
+
+        hashes = F.transform(found("name"), lambda k: F.xxhash64(k))
+        return names.where(F.length("name") >= least).select(F.explode(hashes).alias("key"), "name", "titles")
+
+    def meeting(longer: DataFrame, shorter: DataFrame, once: Column) -> DataFrame:
+        pairs = longer.toDF("key", "name_a", "titles_a").join(shorter.toDF("key", "name_b", "titles_b"), "key")
+        near = edits * LETTERS_PER_EDIT <= F.greatest(F.length("name_a"), F.length("name_b"))
+        return pairs.where(once & near).select("name_a", "name_b", "titles_a", "titles_b")
+
+    edits, in_order = F.levenshtein("name_a", "name_b"), F.col("name_a") < F.col("name_b")
+    whole = keyed(_remainders, LETTERS_PER_EDIT - 1)
+    sides = [("name_a", "name_b"), ("name_b", "name_a"), ("titles_a", "titles_b"), ("titles_b", "titles_a")]
+    from_length = (WHOLE_EDITS + 1) * LETTERS_PER_EDIT
+    long = meeting(keyed(_piece_keys, from_length), keyed(_search_keys, from_length - WHOLE_EDITS - 1), F.col("name_a") != F.col("name_b"))
+    turned = long.select(*[F.when(in_order, F.col(x)).otherwise(F.col(y)).alias(x) for x, y in sides])
+    close = meeting(whole, whole, in_order).union(turned).distinct()
+    return close.select("name_a", "name_b", edits.alias("edits"), "titles_a", "titles_b")
 
 
 def cast_spellings(titles: DataFrame) -> DataFrame:

@@ -38,6 +38,28 @@ def test_misspelt_names(spark):
     assert len(expected) > 300 and found == expected
 
 
+def test_a_common_first_name_brings_few_pairs_together(spark):
+    """Names made up for the test: 1,500 people called Marina, whose last names differ."""
+    rng = random.Random(6)
+    names = sorted({"marina " + "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(1500)})
+    compared = spark.sparkContext.accumulator(0)
+    distance = F.levenshtein
+
+    def counted(a, b):
+        @F.udf("int")
+        def one(n):
+            compared.add(1)
+            return n
+
+        return one(distance(a, b))
+
+    table = spark.createDataFrame([(n, 1) for n in names], "name string, titles long")
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(F, "levenshtein", counted)
+        found = spellings.similar_names(table).collect()
+    assert compared.value < 50_000 and all(r.edits <= 2 for r in found)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_cast_names(spark, folder):
     names = spellings.cast_spellings(jobs._current(spark, data_dir(folder))).checkpoint()
